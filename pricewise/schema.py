@@ -65,3 +65,23 @@ def role_of(column: str) -> str:
     if column in NUMERIC:
         return "numeric"
     return "other"
+
+# Column order of the sales table (listings have listed_at in place of
+# recorded_at and no sale_price).
+SALES_LAYOUT = (
+    ["id", "ms_sub_class", "ms_zoning", "lot_frontage", "lot_area", "street", "alley", "lot_shape",
+     "land_contour", "utilities", "lot_config", "land_slope", "neighborhood", "condition1", "condition2",
+     "bldg_type", "house_style", "overall_qual", "overall_cond", "year_built", "year_remod_add",
+     "roof_style", "roof_matl", "exterior1st", "exterior2nd", "mas_vnr_type", "mas_vnr_area",
+     "exter_qual", "exter_cond", "foundation", "bsmt_qual", "bsmt_cond", "bsmt_exposure",
+     "bsmt_fin_type1", "bsmt_fin_sf1", "bsmt_fin_type2", "bsmt_fin_sf2", "bsmt_unf_sf", "total_bsmt_sf",
+     "heating", "heating_qc", "central_air", "electrical", "first_flr_sf", "second_flr_sf",
+     "low_qual_fin_sf", "gr_liv_area", "bsmt_full_bath", "bsmt_half_bath", "full_bath", "half_bath",
+     "bedroom_abv_gr", "kitchen_abv_gr", "kitchen_qual", "tot_rms_abv_grd", "functional", "fireplaces",
+     "fireplace_qu", "garage_type", "garage_yr_blt", "garage_finish", "garage_cars", "garage_area",
+     "garage_qual", "garage_cond", "paved_drive", "wood_deck_sf", "open_porch_sf", "enclosed_porch",
+     "three_ssn_porch", "screen_porch", "pool_area", "pool_qc", "fence", "misc_feature", "misc_val",
+     "mo_sold", "yr_sold", "sale_type", "sale_condition", "recorded_at", "sale_price"]
+)
+SALES_DOUBLES = ["lot_frontage", "mas_vnr_area", "sale_price"]
+TEXT_COLUMNS = CATEGORICAL_TEXT
