@@ -173,104 +173,171 @@ def _empty_tree(depth: int) -> dict:
 
 
 HIST_SCHEMA = T.StructType([
-    T.StructField("m", T.IntegerType()), T.StructField("node", T.IntegerType()),
-    T.StructField("blk", T.IntegerType()), T.StructField("gt", T.DoubleType()),
-    T.StructField("ht", T.DoubleType()), T.StructField("keys", T.BinaryType()),
-    T.StructField("g", T.BinaryType()), T.StructField("h", T.BinaryType())])
+    T.StructField("m", T.IntegerType()), T.StructField("blk", T.IntegerType()),
+    T.StructField("tn", T.BinaryType()), T.StructField("tg", T.BinaryType()), T.StructField("th", T.BinaryType()),
+    T.StructField("keys", T.BinaryType()), T.StructField("g", T.BinaryType()), T.StructField("h", T.BinaryType())])
 
 SPLIT_SCHEMA = ("m int, node int, G double, H double, gain double, key long, "
                 "gl double, hl double, gr double, hr double")
 
-DENSE_LIMIT = 4_000_000
-
-
-def _histograms(batches, layout, models, trees, depth, frontier, n_models):
-    """Partial gradient histograms of this task's rows for every active model."""
-    acc = {}
-    width = layout.width
+# Largest dense per-task histogram (nodes x keys) before switching to sparse.
+DENSE_LIMIT = 1 << 18
+# Nodes per reduce group: a group's histogram is bounded by this x keys.
+BLOCK_BITS = 5
+
+
+class LevelPlan:
+    """Driver-side description of one level for every active model, as stacked
+    arrays so tasks route rows through all models' trees at once."""
+
+    def __init__(self, models, trees: dict, depth: int, frontier: dict, width: int):
+        self.act = np.array(sorted(frontier), dtype=np.int64)
+        size = max(len(trees[m]["col"]) for m in self.act)
+        A = len(self.act)
+        self.col = np.zeros((A, size), dtype=np.int64)
+        self.thr = np.zeros((A, size), dtype=np.int64)
+        self.split = np.zeros((A, size), dtype=bool)
+        self.local = np.full((A, size), -1, dtype=np.int64)
+        self.nfront = np.zeros(A, dtype=np.int64)
+        self.front = []
+        for a, m in enumerate(self.act):
+            t = trees[m]
+            k = len(t["col"])
+            self.col[a, :k], self.thr[a, :k], self.split[a, :k] = t["col"], t["thr"], t["split"]
+            fr = np.asarray(frontier[m], dtype=np.int64)
+            self.local[a, fr] = np.arange(len(fr))
+            self.nfront[a] = len(fr)
+            self.front.append(fr)
+        self.holdout = np.array([models[m][0] for m in self.act], dtype=np.int64)
+        self.node_off = np.concatenate([[0], np.cumsum(self.nfront)])
+        self.depth = depth
+        self.width = width
+
+
+# Budget (entries) of one vectorised histogram step in a task.
+STEP_ENTRIES = 1 << 22
+
+
+def _route_all(bins, plan: LevelPlan, n_num: int) -> np.ndarray:
+    """Local frontier index per row and active model (-1: not in the frontier)."""
+    n, A = len(bins), len(plan.act)
+    node = np.zeros((n, A), dtype=np.int64)
+    dead = np.zeros((n, A), dtype=bool)
+    aidx = np.arange(A)[None, :]
+    ridx = np.arange(n)[:, None]
+    for _ in range(plan.depth):
+        s = plan.split[aidx, node]
+        dead |= ~s
+        c = plan.col[aidx, node]
+        v = bins[ridx, c]
+        t = plan.thr[aidx, node]
+        left = np.where(c < n_num, v <= t, v != t)
+        node = np.where(s, 2 * node + np.where(left, 1, 2), node)
+    loc = plan.local[aidx, np.minimum(node, plan.local.shape[1] - 1)]
+    return np.where(dead, -1, loc)
+
+
+def _histograms(batches, layout, models, plan: LevelPlan, n_models):
+    """Partial gradient histograms of this task's rows for every active model,
+    emitted as one row per (model, block of nodes) with sparse arrays."""
+    width, A = layout.width, len(plan.act)
+    n_keys = layout.n_cols
+    tot_g = np.zeros(plan.node_off[-1])
+    tot_h = np.zeros(plan.node_off[-1])
+    chunks = []
+    start = 0
+    while start < A:
+        end = start + 1
+        while end < A and (plan.node_off[end + 1] - plan.node_off[start]) * width <= STEP_ENTRIES:
+            end += 1
+        chunks.append((start, end))
+        start = end
+    acc = {c: None for c in chunks}
     for pdf in batches:
         if len(pdf) == 0:
             continue
         bins, preds, y, fold = _decode(pdf, layout.n_cols, n_models)
-        keys_base = bins + layout.offsets[:-1][None, :]
-        ok_key = np.ones_like(bins, dtype=bool)
-        ok_key[:, layout.n_num:] = bins[:, layout.n_num:] >= 0
-        for m, spec in enumerate(models):
-            holdout = spec[0]
-            front = frontier.get(m)
-            if not front:
-                continue
-            node = _route(bins, trees[m], depth, layout)
-            use = (fold != holdout) & (node >= 0)
-            local = np.full(2 ** (depth + 1) - 1, -1, dtype=np.int64)
-            local[front] = np.arange(len(front))
-            loc = np.where(use, local[np.where(node >= 0, node, 0)], -1)
-            use &= loc >= 0
-            if not use.any():
-                continue
-            g = preds[use, m] - y[use]
-            nl = loc[use]
-            kk = (nl[:, None] * width + keys_base[use])[ok_key[use]]
-            gg = np.repeat(g, layout.n_cols)[ok_key[use].ravel()]
-            tot_g = np.bincount(nl, weights=g, minlength=len(front))
-            tot_h = np.bincount(nl, minlength=len(front)).astype(np.float64)
-            if len(front) * width <= DENSE_LIMIT:
-                hg = np.bincount(kk, weights=gg, minlength=len(front) * width)
-                hh = np.bincount(kk, minlength=len(front) * width).astype(np.float64)
-                if m in acc:
-                    acc[m][0] += hg; acc[m][1] += hh; acc[m][2] += tot_g; acc[m][3] += tot_h
-                else:
-                    acc[m] = [hg, hh, tot_g, tot_h, "dense"]
-            else:
-                u, inv = np.unique(kk, return_inverse=True)
-                hg = np.bincount(inv, weights=gg)
-                hh = np.bincount(inv).astype(np.float64)
-                acc.setdefault(m, [[], [], np.zeros(len(front)), np.zeros(len(front)), "sparse"])
-                acc[m][0].append((u, hg)); acc[m][1].append(hh)
-                acc[m][2] += tot_g; acc[m][3] += tot_h
-    rows = []
-    for m, (hg, hh, tg, th, kind) in acc.items():
-        front = frontier[m]
-        if kind == "dense":
-            nz = np.nonzero(hh)[0]
-            u, vg, vh = nz, hg[nz], hh[nz]
-        else:
-            u = np.concatenate([a for a, _ in hg]); vg = np.concatenate([b for _, b in hg])
-            vh = np.concatenate(hh)
-        node_of = u // width
-        order = np.argsort(node_of, kind="stable")
-        u, vg, vh, node_of = u[order], vg[order], vh[order], node_of[order]
-        cuts = np.searchsorted(node_of, np.arange(len(front) + 1))
-        for i, nid in enumerate(front):
-            if th[i] == 0:
+        n = len(bins)
+        keys_base = bins.astype(np.int64) + layout.offsets[:-1][None, :]
+        key_ok = np.ones(bins.shape, dtype=bool)
+        key_ok[:, layout.n_num:] = bins[:, layout.n_num:] >= 0
+        loc = _route_all(bins, plan, layout.n_num)
+        use = (fold[:, None] != plan.holdout[None, :]) & (loc >= 0)
+        g = preds[:, plan.act] - y[:, None]
+        gidx = plan.node_off[:-1][None, :] + np.maximum(loc, 0)
+        tot_g += np.bincount(gidx[use], weights=g[use], minlength=len(tot_g))
+        tot_h += np.bincount(gidx[use], minlength=len(tot_h))
+        for (a0, a1) in chunks:
+            base = plan.node_off[a0]
+            size = int((plan.node_off[a1] - base) * width)
+            per_row = max(1, STEP_ENTRIES // max(1, (a1 - a0) * n_keys))
+            hg = np.zeros(size) if acc[(a0, a1)] is None else acc[(a0, a1)][0]
+            hh = np.zeros(size) if acc[(a0, a1)] is None else acc[(a0, a1)][1]
+            # only rows some model of the chunk trains on (held-out folds and
+            # rows already in a leaf are skipped before any work)
+            rows_in = np.nonzero(use[:, a0:a1].any(axis=1))[0]
+            for r0 in range(0, len(rows_in), per_row):
+                r = rows_in[r0:r0 + per_row]
+                u = use[r, a0:a1]
+                kk = ((gidx[r, a0:a1] - base) * width)[:, :, None] + keys_base[r, None, :]
+                mask = u[:, :, None] & key_ok[r, None, :]
+                gg = np.broadcast_to(g[r, a0:a1, None], mask.shape)
+                sel = kk[mask]
+                hg += np.bincount(sel, weights=gg[mask], minlength=size)
+                hh += np.bincount(sel, minlength=size)
+            acc[(a0, a1)] = (hg, hh)
+    out = []
+    for (a0, a1), val in acc.items():
+        if val is None:
+            continue
+        hg, hh = val
+        nz = np.nonzero(hh)[0]
+        glob_node = nz // width + plan.node_off[a0]
+        a_of = np.searchsorted(plan.node_off, glob_node, side="right") - 1
+        for a in range(a0, a1):
+            lo, hi = np.searchsorted(a_of, [a, a + 1])
+            if lo == hi:
                 continue
-            a, b = cuts[i], cuts[i + 1]
-            rows.append((m, int(nid), int(nid) >> 4, float(tg[i]), float(th[i]),
-                         (u[a:b] % width).astype(np.int64).tobytes(), vg[a:b].tobytes(), vh[a:b].tobytes()))
-    if rows:
-        yield pd.DataFrame(rows, columns=[f.name for f in HIST_SCHEMA.fields])
+            fr = plan.front[a]
+            nodes = fr[glob_node[lo:hi] - plan.node_off[a]]
+            keys = nodes * width + nz[lo:hi] % width
+            tn_all = fr
+            th_all = tot_h[plan.node_off[a]:plan.node_off[a + 1]]
+            tg_all = tot_g[plan.node_off[a]:plan.node_off[a + 1]]
+            blk_k = nodes >> BLOCK_BITS
+            blk_n = tn_all >> BLOCK_BITS
+            for b in np.unique(blk_k):
+                sk = blk_k == b
+                sn = (blk_n == b) & (th_all > 0)
+                out.append((int(plan.act[a]), int(b), tn_all[sn].tobytes(), tg_all[sn].tobytes(),
+                            th_all[sn].tobytes(), keys[sk].astype(np.int64).tobytes(),
+                            hg[nz[lo:hi][sk]].tobytes(), hh[nz[lo:hi][sk]].tobytes()))
+    if out:
+        yield pd.DataFrame(out, columns=[f.name for f in HIST_SCHEMA.fields])
 
 
 def _find_splits(pdf: pd.DataFrame, layout, models) -> pd.DataFrame:
+    """Sum a block's partial histograms and pick every node's best split."""
     m = int(pdf["m"].iloc[0])
     params = models[m][1]
     allowed = models[m][2] if len(models[m]) > 2 else None
-    out = []
-    nodes = sorted(pdf["node"].unique())
-    hist_g = np.zeros((len(nodes), layout.width))
-    hist_h = np.zeros((len(nodes), layout.width))
-    G = np.zeros(len(nodes)); H = np.zeros(len(nodes))
-    idx = {n: i for i, n in enumerate(nodes)}
-    for r in pdf.itertuples(index=False):
-        i = idx[r.node]
-        k = np.frombuffer(r.keys, dtype=np.int64)
-        np.add.at(hist_g[i], k, np.frombuffer(r.g, dtype=np.float64))
-        np.add.at(hist_h[i], k, np.frombuffer(r.h, dtype=np.float64))
-        G[i] += r.gt; H[i] += r.ht
+    width = layout.width
+    tn = np.concatenate([np.frombuffer(b, dtype=np.int64) for b in pdf["tn"]])
+    tg = np.concatenate([np.frombuffer(b, dtype=np.float64) for b in pdf["tg"]])
+    th = np.concatenate([np.frombuffer(b, dtype=np.float64) for b in pdf["th"]])
+    nodes, inv = np.unique(tn, return_inverse=True)
+    G = np.bincount(inv, weights=tg, minlength=len(nodes))
+    H = np.bincount(inv, weights=th, minlength=len(nodes))
+    keys = np.concatenate([np.frombuffer(b, dtype=np.int64) for b in pdf["keys"]])
+    kg = np.concatenate([np.frombuffer(b, dtype=np.float64) for b in pdf["g"]])
+    kh = np.concatenate([np.frombuffer(b, dtype=np.float64) for b in pdf["h"]])
+    row = np.searchsorted(nodes, keys // width)
+    flat = row * width + keys % width
+    hist_g = np.bincount(flat, weights=kg, minlength=len(nodes) * width).reshape(len(nodes), width)
+    hist_h = np.bincount(flat, weights=kh, minlength=len(nodes) * width).reshape(len(nodes), width)
     gain, key, gl, hl, gr, hr = best_splits(layout, G, H, hist_g, hist_h, params, allowed)
-    for i, n in enumerate(nodes):
-        out.append((m, int(n), G[i], H[i], gain[i], int(key[i]), gl[i], hl[i], gr[i], hr[i]))
-    return pd.DataFrame(out, columns=["m", "node", "G", "H", "gain", "key", "gl", "hl", "gr", "hr"])
+    return pd.DataFrame({"m": m, "node": nodes.astype(np.int32), "G": G, "H": H, "gain": gain, "key": key,
+                         "gl": gl, "hl": hl, "gr": gr, "hr": hr})
 
 
 def _apply_tree(batches, layout, trees, n_models, models):
@@ -408,8 +475,9 @@ class BoostedTreesTrainer:
 
     def _level(self, cur, trees, depth, frontier):
         layout, models, n = self.layout, self.models, len(self.models)
+        plan = LevelPlan(models, trees, depth, frontier, layout.width)
         hist = cur.select("_bins", "_y", "_fold", "_pred").mapInPandas(
-            lambda it: _histograms(it, layout, models, trees, depth, frontier, n), HIST_SCHEMA)
+            lambda it: _histograms(it, layout, models, plan, n), HIST_SCHEMA)
         res = hist.groupBy("m", "blk").applyInPandas(lambda pdf: _find_splits(pdf, layout, models), SPLIT_SCHEMA)
         return res.collect()
 
