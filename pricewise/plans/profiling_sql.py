@@ -169,3 +169,8 @@ FROM allv JOIN base USING (rid)
 
 PREPARE_DESIGN_MATRIX = _design("base.sale_price", "base.id, base.recorded_at")
 PREPARED_CSV_ROUNDTRIP = _design("coalesce(base.sale_price, 0.0)", "base.id")
+
+CURRENT_SALES = """
+SELECT id, recorded_at, sale_price FROM house_sales
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY recorded_at DESC) = 1
+"""
