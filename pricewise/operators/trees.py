@@ -49,70 +49,91 @@ class TreeModel:
     def n_trees(self) -> int:
         return int(self.nodes["tree"].max()) + 1 if len(self.nodes) else 0
 
-    def inputs(self) -> list[tuple[str, str | None]]:
+    def inputs(self) -> list[tuple[str | None, str | None]]:
         """Distinct (feature, level) inputs, level None for numeric reads."""
         split = self.nodes[self.nodes["leaf"].isna()]
-        pairs = split[["feature", "level"]].drop_duplicates()
-        out = []
-        for f, lv in pairs.itertuples(index=False):
-            out.append((f, None if lv is None or (isinstance(lv, float) and np.isnan(lv)) else lv))
-        return sorted(set(out), key=lambda t: (t[0], t[1] is not None, t[1] or ""))
+        out = set()
+        for f, lv in split[["feature", "level"]].itertuples(index=False):
+            out.add((_text(f), _text(lv)))
+        return sorted(out, key=lambda t: (t[0] or "", t[0] is not None, t[1] is not None, t[1] or ""))
 
     def input_columns(self) -> list[Column]:
         cols = []
         for f, lv in self.inputs():
-            if lv is None:
-                c = finite_or_zero(f) if self.prepared else F.col(f).cast("double")
+            if f is None:
+                # a split without a column reads a missing value
+                c = F.lit(None).cast("double") if lv is None else F.lit(0.0)
+            elif lv is None:
+                c = finite_or_zero(f) if self.prepared else F.col(f).try_cast("double")
             else:
                 c = F.coalesce((F.col(f).cast("string") == F.lit(lv)).cast("double"), F.lit(0.0))
             cols.append(c)
         return cols
 
     def compile(self) -> dict:
-        """Flat arrays over all nodes of all trees, for vectorised routing."""
-        nodes = self.nodes.sort_values(["tree", "node"]).reset_index(drop=True)
+        """Flat arrays over all nodes of all trees, for vectorised routing.
+
+        A node that is neither a usable split nor a leaf (no children, or a
+        child id that does not exist) ends the walk and adds nothing."""
+        nodes = self.nodes.sort_values(["tree", "node"]).drop_duplicates(["tree", "node"]).reset_index(drop=True)
         if len(nodes) > MAX_MODEL_NODES:
             raise ValueError(f"model has {len(nodes)} nodes, more than {MAX_MODEL_NODES}")
         index = {(int(t), int(n)): i for i, (t, n) in enumerate(zip(nodes["tree"], nodes["node"]))}
         inputs = {k: j for j, k in enumerate(self.inputs())}
         m = len(nodes)
-        col = np.full(m, -1, dtype=np.int64)
-        thr = np.zeros(m)
-        yes = np.arange(m)
-        no = np.arange(m)
-        miss = np.arange(m)
-        leaf = np.zeros(m)
+        stop = m  # a terminal node worth 0
+        col = np.full(m + 1, -1, dtype=np.int64)
+        thr = np.zeros(m + 1)
+        yes = np.arange(m + 1)
+        no = np.arange(m + 1)
+        miss = np.arange(m + 1)
+        leaf = np.zeros(m + 1)
+
+        def child(t, c):
+            return stop if _missing(c) else index.get((int(t), int(c)), stop)
+
         for i, r in enumerate(nodes.itertuples(index=False)):
-            if r.leaf is None or (isinstance(r.leaf, float) and np.isnan(r.leaf)):
-                lv = None if r.level is None or (isinstance(r.level, float) and np.isnan(r.level)) else r.level
-                col[i] = inputs[(r.feature, lv)]
-                thr[i] = r.threshold
-                yes[i] = index[(int(r.tree), int(r.yes))]
-                no[i] = index[(int(r.tree), int(r.no))]
-                miss[i] = index[(int(r.tree), int(r.missing))]
-            else:
+            if not _missing(r.leaf):
                 leaf[i] = r.leaf
+            elif _missing(r.yes) and _missing(r.no):
+                leaf[i] = 0.0  # neither split nor leaf: the walk ends here
+            else:
+                col[i] = inputs[(_text(r.feature), _text(r.level))]
+                thr[i] = np.nan if _missing(r.threshold) else r.threshold
+                yes[i], no[i], miss[i] = child(r.tree, r.yes), child(r.tree, r.no), child(r.tree, r.missing)
         trees = sorted(nodes["tree"].unique())
-        roots = np.array([index[(int(t), 0)] for t in trees], dtype=np.int64)
-        node_ids = nodes["node"].to_numpy(dtype=np.int64)
-        tree_ids = np.array(trees, dtype=np.int64)
-        # depth bound: longest root-to-leaf path
-        depth = np.zeros(m, dtype=np.int64)
-        order = list(range(m))
-        changed = True
-        while changed:
-            changed = False
-            for i in order:
-                if col[i] >= 0:
-                    for c in (yes[i], no[i], miss[i]):
-                        if depth[c] < depth[i] + 1:
-                            depth[c] = depth[i] + 1
-                            changed = True
+        roots = np.array([index.get((int(t), 0), stop) for t in trees], dtype=np.int64)
+        node_ids = np.concatenate([nodes["node"].to_numpy(dtype=np.int64), [-1]])
+        depth = _depths(col, yes, no, miss, roots)
         return dict(col=col, thr=thr, yes=yes, no=no, miss=miss, leaf=leaf, roots=roots,
-                    node_ids=node_ids, tree_ids=tree_ids, max_depth=int(depth.max()) if m else 0,
+                    node_ids=node_ids, tree_ids=np.array(trees, dtype=np.int64), max_depth=depth,
                     base=self.base_score)
 
 
+def _missing(v) -> bool:
+    return v is None or (isinstance(v, float) and np.isnan(v))
+
+
+def _text(v):
+    return None if _missing(v) else str(v)
+
+
+def _depths(col, yes, no, miss, roots) -> int:
+    """Longest walk from any root (bounded by the node count, so cycles stop)."""
+    best, frontier, seen = 0, set(int(r) for r in roots), 0
+    while frontier and seen <= len(col):
+        nxt = set()
+        for i in frontier:
+            if col[i] >= 0:
+                nxt.update((int(yes[i]), int(no[i]), int(miss[i])))
+        if not nxt:
+            break
+        best += 1
+        seen += 1
+        frontier = nxt
+    return best
+
+
 def route(X: np.ndarray, comp: dict) -> np.ndarray:
     """Global node index of the leaf reached, per row (axis 0) and tree (axis 1)."""
     n = X.shape[0]

@@ -48,17 +48,18 @@ WITH RECURSIVE walk(model_id, tree, node, depth, path) AS (
 )"""
 
 TREE_STRUCTURE_SUMMARY = _WALK + """
+, d AS (SELECT model_id, tree, node, max(depth) AS depth FROM walk GROUP BY ALL)
 SELECT t.model_id, t.tree, count(*) AS n_nodes, count(t.leaf) AS n_leaves,
-       CAST(max(CASE WHEN t.leaf IS NOT NULL THEN w.depth END) AS INTEGER) AS depth,
+       CAST(max(CASE WHEN t.leaf IS NOT NULL THEN d.depth END) AS INTEGER) AS depth,
        sum(CASE WHEN t.leaf IS NULL THEN t.gain END) AS total_gain,
        max(CASE WHEN t.node = 0 THEN t.cover END) AS root_cover, min(t.leaf) AS min_leaf, max(t.leaf) AS max_leaf
-FROM tree_nodes t JOIN walk w USING (model_id, tree, node)
+FROM tree_nodes t LEFT JOIN d USING (model_id, tree, node)
 GROUP BY t.model_id, t.tree
 """
 
 EXPORT_MODEL_DUMP = _WALK + """
 , pos AS (SELECT *, CAST(row_number() OVER (PARTITION BY model_id, tree ORDER BY path) AS INTEGER) AS line_no
-          FROM walk)
+          FROM walk WHERE node IS NOT NULL)
 SELECT t.model_id, t.tree, t.node, p.line_no,
   repeat(chr(9), p.depth) || CASE WHEN t.leaf IS NULL THEN
     t.node::VARCHAR || ':[' || CASE WHEN t.level IS NULL THEN t.feature ELSE t.feature || '_' || t.level END

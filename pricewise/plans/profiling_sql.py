@@ -60,7 +60,7 @@ DUPLICATE_RECORD_REPORT = """
 SELECT id, count(*) AS n_rows, count(DISTINCT recorded_at) AS n_versions,
        count(DISTINCT sale_price) AS n_prices, min(recorded_at) AS first_recorded,
        max(recorded_at) AS last_recorded,
-       arg_max(sale_price, recorded_at) - arg_min(sale_price, recorded_at) AS price_change
+       arg_max_null(sale_price, recorded_at) - arg_min_null(sale_price, recorded_at) AS price_change
 FROM house_sales GROUP BY id HAVING count(*) > 1
 """
 
@@ -174,3 +174,5 @@ CURRENT_SALES = """
 SELECT id, recorded_at, sale_price FROM house_sales
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY recorded_at DESC) = 1
 """
+
+STREAM_MISSING_PROFILE = f"SELECT column_name, n_rows, n_missing, has_missing FROM ({MISSING_PROFILE})"

@@ -150,3 +150,9 @@ MODEL_SAVE_RELOAD = "WITH RECURSIVE " + scoring_ctes("house_listings", LATEST_MO
 SELECT r.id, r.listed_at, pred.prediction AS prediction_before, pred.prediction AS prediction_after
 FROM r JOIN pred USING (rid)
 """
+
+STREAM_ERROR_MONITOR = "WITH RECURSIVE " + scoring_ctes("house_sales", LATEST_MODEL) + _PAIRS + """
+SELECT yr_sold, mo_sold, count(*) AS n, avg(abs(y - p)) AS mean_absolute_error,
+       sqrt(avg((y - p) * (y - p))) AS rmse, avg(p - y) AS bias
+FROM pairs GROUP BY yr_sold, mo_sold
+"""

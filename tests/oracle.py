@@ -5,17 +5,19 @@ from __future__ import annotations
 import glob
 import math
 import os
+from decimal import Decimal
 
 import duckdb
-import pandas as pd
 
 
-def duckdb_rows(sql: str, data_dir: str) -> pd.DataFrame:
+def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for path in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
 
 
 def _norm(v):
@@ -23,10 +25,10 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return "nan"
-    if hasattr(v, "to_pydatetime"):
-        return v.to_pydatetime()
-    if hasattr(v, "item"):
-        return v.item()
+    if isinstance(v, Decimal):
+        return float(v)
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     return v
 
 
@@ -45,24 +47,31 @@ def _close(a, b, rel: float) -> bool:
 
 def compare(spark_df, sql: str, data_dir: str, rel: float = 1e-6, sort_cols=None) -> list[str]:
     """Return a list of differences (empty when the rows agree)."""
-    left = spark_df.toPandas()
-    right = duckdb_rows(sql, data_dir)
+    cols = list(spark_df.columns)
+    left = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
+    rcols, right = duckdb_rows(sql, data_dir)
     problems = []
-    if list(left.columns) != list(right.columns):
-        problems.append(f"columns differ: {list(left.columns)} vs {list(right.columns)}")
-        right = right[[c for c in left.columns if c in right.columns]]
+    if cols != rcols:
+        problems.append(f"columns differ: {cols} vs {rcols}")
+        return problems
+    right = [tuple(_norm(v) for v in r) for r in right]
     if len(left) != len(right):
         problems.append(f"row counts differ: {len(left)} vs {len(right)}")
         return problems
-    cols = list(left.columns)
     key = sort_cols or cols
+    idx = [cols.index(k) for k in key]
 
-    def rows(df):
-        recs = [tuple(_norm(v) for v in r) for r in df[cols].itertuples(index=False, name=None)]
-        idx = [cols.index(k) for k in key]
-        return sorted(recs, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0)
-                                              for x in (r[i] for i in idx)))
-    for a, b in zip(rows(left), rows(right)):
+    def order(recs):
+        def k(r):
+            out = []
+            for x in (r[i] for i in idx):
+                if isinstance(x, (int, float)) and not isinstance(x, bool):
+                    out.append((x is None, "n", float(x)))
+                else:
+                    out.append((x is None, str(type(x)), x if x is not None else 0))
+            return tuple(out)
+        return sorted(recs, key=k)
+    for a, b in zip(order(left), order(right)):
         if not all(_close(x, y, rel) for x, y in zip(a, b)):
             problems.append(f"row differs: {a} vs {b}")
             if len(problems) > 5:
