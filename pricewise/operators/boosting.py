@@ -180,8 +180,9 @@ HIST_SCHEMA = T.StructType([
 SPLIT_SCHEMA = ("m int, node int, G double, H double, gain double, key long, "
                 "gl double, hl double, gr double, hr double")
 
-# Largest dense per-task histogram (nodes x keys) before switching to sparse.
-DENSE_LIMIT = 1 << 18
+# Largest bound (partitions x nodes x keys) of partial histograms that are
+# summed on the driver instead of in a shuffle.
+DRIVER_REDUCE_ENTRIES = 1 << 22
 # Nodes per reduce group: a group's histogram is bounded by this x keys.
 BLOCK_BITS = 5
 
@@ -212,6 +213,7 @@ class LevelPlan:
         self.node_off = np.concatenate([[0], np.cumsum(self.nfront)])
         self.depth = depth
         self.width = width
+        self.pending = []  # finished trees not yet added to the stored predictions
 
 
 # Budget (entries) of one vectorised histogram step in a task.
@@ -239,8 +241,13 @@ def _route_all(bins, plan: LevelPlan, n_num: int) -> np.ndarray:
 
 def _histograms(batches, layout, models, plan: LevelPlan, n_models):
     """Partial gradient histograms of this task's rows for every active model,
-    emitted as one row per (model, block of nodes) with sparse arrays."""
+    emitted as one row per (model, block of nodes) with sparse arrays.
+
+    Each (node, key) has a slot in a flat array with one spare slot per node
+    (stride width + 1); unseen levels use the spare slot, and (row, model)
+    pairs that do not train go to a spare node, so no masking is needed."""
     width, A = layout.width, len(plan.act)
+    stride = width + 1
     n_keys = layout.n_cols
     tot_g = np.zeros(plan.node_off[-1])
     tot_h = np.zeros(plan.node_off[-1])
@@ -248,7 +255,7 @@ def _histograms(batches, layout, models, plan: LevelPlan, n_models):
     start = 0
     while start < A:
         end = start + 1
-        while end < A and (plan.node_off[end + 1] - plan.node_off[start]) * width <= STEP_ENTRIES:
+        while end < A and (plan.node_off[end + 1] - plan.node_off[start]) * stride <= STEP_ENTRIES:
             end += 1
         chunks.append((start, end))
         start = end
@@ -257,10 +264,11 @@ def _histograms(batches, layout, models, plan: LevelPlan, n_models):
         if len(pdf) == 0:
             continue
         bins, preds, y, fold = _decode(pdf, layout.n_cols, n_models)
+        for m, tree in plan.pending:
+            preds[:, m] += _final_leaf(bins, tree, layout)
         n = len(bins)
-        keys_base = bins.astype(np.int64) + layout.offsets[:-1][None, :]
-        key_ok = np.ones(bins.shape, dtype=bool)
-        key_ok[:, layout.n_num:] = bins[:, layout.n_num:] >= 0
+        keys = bins.astype(np.int64) + layout.offsets[:-1][None, :]
+        keys[:, layout.n_num:] = np.where(bins[:, layout.n_num:] >= 0, keys[:, layout.n_num:], width)
         loc = _route_all(bins, plan, layout.n_num)
         use = (fold[:, None] != plan.holdout[None, :]) & (loc >= 0)
         g = preds[:, plan.act] - y[:, None]
@@ -269,28 +277,30 @@ def _histograms(batches, layout, models, plan: LevelPlan, n_models):
         tot_h += np.bincount(gidx[use], minlength=len(tot_h))
         for (a0, a1) in chunks:
             base = plan.node_off[a0]
-            size = int((plan.node_off[a1] - base) * width)
-            per_row = max(1, STEP_ENTRIES // max(1, (a1 - a0) * n_keys))
+            n_nodes = int(plan.node_off[a1] - base)
+            size = (n_nodes + 1) * stride          # the last node is the spare one
+            u = use[:, a0:a1]
+            rows_in = np.nonzero(u.any(axis=1))[0]
+            if len(rows_in) == 0:
+                continue
             hg = np.zeros(size) if acc[(a0, a1)] is None else acc[(a0, a1)][0]
             hh = np.zeros(size) if acc[(a0, a1)] is None else acc[(a0, a1)][1]
-            # only rows some model of the chunk trains on (held-out folds and
-            # rows already in a leaf are skipped before any work)
-            rows_in = np.nonzero(use[:, a0:a1].any(axis=1))[0]
+            per_row = max(1, STEP_ENTRIES // max(1, (a1 - a0) * n_keys))
             for r0 in range(0, len(rows_in), per_row):
                 r = rows_in[r0:r0 + per_row]
-                u = use[r, a0:a1]
-                kk = ((gidx[r, a0:a1] - base) * width)[:, :, None] + keys_base[r, None, :]
-                mask = u[:, :, None] & key_ok[r, None, :]
-                gg = np.broadcast_to(g[r, a0:a1, None], mask.shape)
-                sel = kk[mask]
-                hg += np.bincount(sel, weights=gg[mask], minlength=size)
-                hh += np.bincount(sel, minlength=size)
+                node_base = np.where(u[r], (gidx[r, a0:a1] - base) * stride, n_nodes * stride)
+                flat = (node_base[:, :, None] + keys[r, None, :]).ravel()
+                w = np.repeat(np.where(u[r], g[r, a0:a1], 0.0).ravel(), n_keys)
+                hg += np.bincount(flat, weights=w, minlength=size)
+                hh += np.bincount(flat, minlength=size)
             acc[(a0, a1)] = (hg, hh)
     out = []
     for (a0, a1), val in acc.items():
         if val is None:
             continue
-        hg, hh = val
+        n_nodes = int(plan.node_off[a1] - plan.node_off[a0])
+        hg = val[0][:n_nodes * stride].reshape(n_nodes, stride)[:, :width].ravel()
+        hh = val[1][:n_nodes * stride].reshape(n_nodes, stride)[:, :width].ravel()
         nz = np.nonzero(hh)[0]
         glob_node = nz // width + plan.node_off[a0]
         a_of = np.searchsorted(plan.node_off, glob_node, side="right") - 1
@@ -300,17 +310,16 @@ def _histograms(batches, layout, models, plan: LevelPlan, n_models):
                 continue
             fr = plan.front[a]
             nodes = fr[glob_node[lo:hi] - plan.node_off[a]]
-            keys = nodes * width + nz[lo:hi] % width
-            tn_all = fr
+            gkeys = nodes * width + nz[lo:hi] % width
             th_all = tot_h[plan.node_off[a]:plan.node_off[a + 1]]
             tg_all = tot_g[plan.node_off[a]:plan.node_off[a + 1]]
             blk_k = nodes >> BLOCK_BITS
-            blk_n = tn_all >> BLOCK_BITS
+            blk_n = fr >> BLOCK_BITS
             for b in np.unique(blk_k):
                 sk = blk_k == b
                 sn = (blk_n == b) & (th_all > 0)
-                out.append((int(plan.act[a]), int(b), tn_all[sn].tobytes(), tg_all[sn].tobytes(),
-                            th_all[sn].tobytes(), keys[sk].astype(np.int64).tobytes(),
+                out.append((int(plan.act[a]), int(b), fr[sn].tobytes(), tg_all[sn].tobytes(),
+                            th_all[sn].tobytes(), gkeys[sk].astype(np.int64).tobytes(),
                             hg[nz[lo:hi][sk]].tobytes(), hh[nz[lo:hi][sk]].tobytes()))
     if out:
         yield pd.DataFrame(out, columns=[f.name for f in HIST_SCHEMA.fields])
@@ -340,15 +349,15 @@ def _find_splits(pdf: pd.DataFrame, layout, models) -> pd.DataFrame:
                          "gl": gl, "hl": hl, "gr": gr, "hr": hr})
 
 
-def _apply_tree(batches, layout, trees, n_models, models):
+def _apply_trees(batches, layout, pending, n_models):
+    """Add finished trees' leaf values to the stored running predictions."""
     for pdf in batches:
         if len(pdf) == 0:
             yield pdf
             continue
         bins, preds, _, _ = _decode(pdf, layout.n_cols, n_models)
-        for m in range(n_models):
-            if trees[m] is not None:
-                preds[:, m] += _final_leaf(bins, trees[m], layout)
+        for m, tree in pending:
+            preds[:, m] += _final_leaf(bins, tree, layout)
         out = pdf.copy()
         out["_pred"] = [row.tobytes() for row in preds]
         yield out
@@ -470,16 +479,31 @@ class BoostedTreesTrainer:
         self.models = models
         self.checkpoint_every = checkpoint_every
         self.timings = {"level": 0.0, "apply": 0.0}
+        # finished trees are folded into the next level's pass and written
+        # into the cached predictions only every few trees (a job saved per
+        # tree); many models at once make that folding costly, so less then
+        self.max_pending = max(1, min(checkpoint_every, 200 // max(1, len(models))))
         ship_package(spark)
         ensure_checkpoint_dir(spark)
 
-    def _level(self, cur, trees, depth, frontier):
+    def _level(self, cur, trees, depth, frontier, pending):
         layout, models, n = self.layout, self.models, len(self.models)
         plan = LevelPlan(models, trees, depth, frontier, layout.width)
+        plan.pending = pending
         hist = cur.select("_bins", "_y", "_fold", "_pred").mapInPandas(
             lambda it: _histograms(it, layout, models, plan, n), HIST_SCHEMA)
+        # partial histograms are bounded by partitions x nodes x keys; when
+        # that bound is small they are summed on the driver (one stage less),
+        # otherwise Spark shuffles them by (model, node block)
+        bound = self.partitions * int(plan.node_off[-1]) * layout.width
+        if bound <= DRIVER_REDUCE_ENTRIES:
+            parts = hist.toPandas()
+            if parts.empty:
+                return []
+            out = [_find_splits(g, layout, models) for _, g in parts.groupby(["m", "blk"], sort=False)]
+            return [row for frame in out for row in frame.to_dict("records")]
         res = hist.groupBy("m", "blk").applyInPandas(lambda pdf: _find_splits(pdf, layout, models), SPLIT_SCHEMA)
-        return res.collect()
+        return [r.asDict() for r in res.collect()]
 
     def _holdout_scores(self, cur) -> dict:
         models, n = self.models, len(self.models)
@@ -503,9 +527,11 @@ class BoostedTreesTrainer:
         # spread the rows over every core; round-robin is stable because the
         # binned rows are materialised (cached, then checkpointed) right away
         cur = rows.repartition(parts).cache()
+        self.partitions = parts
         cur.count()
         records = [[] for _ in models]
         scores = {}
+        pending_trees = []
         for t in range(max_trees):
             active = [m for m in range(n_models) if t < models[m][1].n_trees]
             trees = {m: _empty_tree(models[m][1].max_depth) for m in active}
@@ -518,7 +544,7 @@ class BoostedTreesTrainer:
                 if not now:
                     break
                 t0 = time.time()
-                results = self._level(cur, trees, depth, now)
+                results = self._level(cur, trees, depth, now, pending_trees)
                 self.timings["level"] += time.time() - t0
                 seen = set()
                 nxt = {m: [] for m in active}
@@ -556,17 +582,22 @@ class BoostedTreesTrainer:
                 depth += 1
             for m in active:
                 records[m].append(recs[m])
-            apply_trees = [trees.get(m) for m in range(n_models)]
-            nxt_df = cur.mapInPandas(
-                lambda it, tr=apply_trees: _apply_tree(it, layout, tr, n_models, models), cur.schema)
-            if (t + 1) % self.checkpoint_every == 0:
-                nxt_df = nxt_df.checkpoint(eager=True)
-            t0 = time.time()
-            nxt_df = nxt_df.cache()
-            nxt_df.count()
-            self.timings["apply"] += time.time() - t0
-            cur.unpersist()
-            cur = nxt_df
+            pending_trees += [(m, trees[m]) for m in active]
+            last = t + 1 == max_trees
+            due = (t + 1) % self.checkpoint_every == 0 or last or len(pending_trees) >= self.max_pending \
+                or bool(eval_at and (t + 1) in eval_at)
+            if due:
+                t0 = time.time()
+                todo = pending_trees
+                nxt_df = cur.mapInPandas(lambda it, p=todo: _apply_trees(it, layout, p, n_models), cur.schema)
+                if (t + 1) % self.checkpoint_every == 0:
+                    nxt_df = nxt_df.checkpoint(eager=True)
+                nxt_df = nxt_df.cache()
+                nxt_df.count()
+                cur.unpersist()
+                cur = nxt_df
+                pending_trees = []
+                self.timings["apply"] += time.time() - t0
             if eval_at and (t + 1) in eval_at:
                 for m, v in self._holdout_scores(cur).items():
                     scores[(m, t + 1)] = v
