@@ -182,7 +182,7 @@ SPLIT_SCHEMA = ("m int, node int, G double, H double, gain double, key long, "
 
 # Largest bound (partitions x nodes x keys) of partial histograms that are
 # summed on the driver instead of in a shuffle.
-DRIVER_REDUCE_ENTRIES = 1 << 22
+DRIVER_REDUCE_ENTRIES = 1 << 24
 # Nodes per reduce group: a group's histogram is bounded by this x keys.
 BLOCK_BITS = 5
 
