@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import os
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from pricewise.operators.encoding import fit_min_max, fit_vocabulary, level_inde
 from pricewise.operators.evaluation import regression_metrics as metrics_of
 from pricewise.operators.trees import prediction_column
 from pricewise.plans.explain import importance_types
-from pricewise.session import new_output_dir, read_table
+from pricewise.session import new_output_dir, read_table, table_path
 from pricewise.sources.models import nodes_frame, save_model, stored_model
 
 ROW = ["id", "recorded_at"]
@@ -350,13 +351,34 @@ FOLD_SCORE_SCHEMA = ("candidate int, fold int, learning_rate double, max_depth i
                      "reg_alpha double, reg_lambda double, n_validation bigint, r2 double")
 
 
+# Fold-score tables written in this session, by (application, sales table
+# path, its size and modification time): the search is the costly part of
+# tuning, and the same inputs give the same table.
+_FOLD_SCORES: dict = {}
+
+
+def _input_key(spark: SparkSession, sf_dir: str) -> tuple:
+    path = table_path(sf_dir, "house_sales")
+    try:
+        st = os.stat(path)
+        stamp = (st.st_size, st.st_mtime_ns)
+    except OSError:
+        stamp = None
+    return spark.sparkContext.applicationId, os.path.abspath(path), stamp
+
+
 def grid_search_cv(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """R2 of each of the 216 candidates on each of three validation folds of
     the training rows; all 216 x 3 models train together in one pass per level.
-    Written as the fold-score table."""
+    Written as the fold-score table (reused within the session for unchanged
+    input)."""
+    key = _input_key(spark, sf_dir)
+    if key[2] is not None and key in _FOLD_SCORES:
+        return spark.read.parquet(_FOLD_SCORES[key])
     scores = spark.createDataFrame(_cv_scores(spark, sf_dir), FOLD_SCORE_SCHEMA)
     path = new_output_dir(spark, "fold_scores", out_dir)
     scores.write.parquet(path)
+    _FOLD_SCORES[key] = path
     return spark.read.parquet(path)
 
 
