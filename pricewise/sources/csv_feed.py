@@ -60,10 +60,12 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     Returns feed_file, line_no, line, every sales column (typed), n_missing and
     ``reason`` (NULL for a good line).  Blank lines and header repeats are dropped."""
     types = column_types()
+    # each header is split once, on the (small) header side of the join
+    hdr = headers.select("feed_file", "header", split_fields(F.col("header")).alias("_hdr"))
     t = lines.select("feed_file", "line_no", "line", clean_text(F.col("line")).alias("_text")).join(
-        headers, "feed_file")
+        hdr, "feed_file")
     t = t.where((F.trim(F.col("_text")) != "") & (F.col("_text") != F.col("header")))
-    t = t.withColumn("_hdr", split_fields(F.col("header"))).withColumn("_raw", split_fields(F.col("_text")))
+    t = t.withColumn("_raw", split_fields(F.col("_text")))
     t = t.withColumn("_tok", F.transform("_raw", lambda f: F.when(
         unquote(f).isin(MISSING_TOKENS) & ~f.startswith('"'), F.lit(None).cast("string")).otherwise(unquote(f))))
     names = list(types)
