@@ -84,3 +84,13 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """One partition per core for a narrow input that feeds a much wider,
+    write-heavy projection (a few large files otherwise write in few tasks);
+    inputs already split finely pass unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
