@@ -183,6 +183,9 @@ SPLIT_SCHEMA = ("m int, node int, G double, H double, gain double, key long, "
 # Largest bound (partitions x nodes x keys) of partial histograms that are
 # summed on the driver instead of in a shuffle.
 DRIVER_REDUCE_ENTRIES = 1 << 24
+# ... and only for a few models: many models' split searches run in parallel
+# on the executors instead of one after another on the driver.
+DRIVER_REDUCE_MODELS = 8
 # Nodes per reduce group: a group's histogram is bounded by this x keys.
 BLOCK_BITS = 5
 
@@ -496,7 +499,7 @@ class BoostedTreesTrainer:
         # that bound is small they are summed on the driver (one stage less),
         # otherwise Spark shuffles them by (model, node block)
         bound = self.partitions * int(plan.node_off[-1]) * layout.width
-        if bound <= DRIVER_REDUCE_ENTRIES:
+        if bound <= DRIVER_REDUCE_ENTRIES and len(plan.act) <= DRIVER_REDUCE_MODELS:
             parts = hist.toPandas()
             if parts.empty:
                 return []
