@@ -176,3 +176,19 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY recorded_at DESC) = 1
 """
 
 STREAM_MISSING_PROFILE = f"SELECT column_name, n_rows, n_missing, has_missing FROM ({MISSING_PROFILE})"
+
+_ROLE = ("CASE WHEN column_name = 'id' THEN 'id' WHEN column_name = 'sale_price' THEN 'label' "
+         "WHEN column_name = 'recorded_at' THEN 'time' "
+         f"WHEN column_name IN ({', '.join(repr(c) for c in CATEGORICAL)}) THEN 'categorical' "
+         f"WHEN column_name IN ({', '.join(repr(c) for c in NUMERIC)}) THEN 'numeric' ELSE 'other' END")
+
+TABLE_PROFILE = f"""
+SELECT CAST(column_index AS INTEGER) AS position, column_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
+                      WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp' ELSE lower(data_type) END
+         AS data_type,
+       {_ROLE} AS role,
+       (SELECT count(*) FROM house_sales) AS n_rows,
+       CAST(count(*) OVER () AS INTEGER) AS n_columns
+FROM duckdb_columns() WHERE table_name = 'house_sales'
+"""
