@@ -46,7 +46,8 @@ def labelled_pairs(spark: SparkSession, sf_dir: str, model_id: int | None = None
 
 
 def regression_metrics(spark: SparkSession, sf_dir: str, model_id: int | None = None) -> DataFrame:
-    """The reference's error metrics of a stored model over all labelled sales."""
+    """Explained variance, max / mean absolute, mean squared, rmse, median
+    absolute error and r2 of a stored model over all labelled sales."""
     model, pairs = labelled_pairs(spark, sf_dir, model_id)
     m = metrics_of(pairs)
     return m.select(

@@ -105,7 +105,7 @@ def test_clean_names():
         ["acommab", "z_C _all_", "v_0_", "h_1.5", "1st"]
 
 
-def test_hash_split_reference_value(spark):
+def test_hash_split_known_value(spark):
     df = spark.createDataFrame([(0,)], "id bigint")
     assert df.select(seeded_hash(F.col("id"), "42:")).first()[0] == 761537681252206945
 
