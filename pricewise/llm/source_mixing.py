@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from pricewise.session import new_output_dir
 
-#: Buckets of one hash function, and the functions: two for words, one for endings.
-WIDTH = 1 << 14
-BUCKETS = 3 * WIDTH
+#: Words and word endings that the classifier knows, at most.
+VOCABULARY = 20_000
 #: Labelled documents that the classifier is fitted on, at most.
 TRAINING_ROWS = 20_000
 #: Bounds to choose from for the evidence of all words of a text: words of one text
@@ -29,7 +28,7 @@ BOUNDS = (0.5, 1.0, 1.5, 2.0, 3.0, 4.0, 6.0, 8.0)
 STAY = 1e-3
 #: Standard deviations from the common share that still count as chance.
 CHANCE = 4
-MAX_STEPS = 60
+MAX_STEPS = 40
 #: Steps end when no total misses its target, or moves, by more than this share.
 TOLERANCE = 1e-3
 
@@ -39,38 +38,33 @@ def _words(text: Column) -> Column:
     return F.explode(F.split(F.trim(F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), "[ \\t-\\r]+", " ")), " "))
 
 
-def _features(word: Column) -> list[Column]:
-    """Buckets of the word by two hash functions, and of its last two characters."""
-    hashes = F.xxhash64(word), F.xxhash64(word, F.lit("again")), F.xxhash64(F.right(word, F.lit(2)))
-    return [F.pmod(x, F.lit(WIDTH)).cast("int") + k * WIDTH for k, x in enumerate(hashes)]
-
-
-def _weight(table: Column) -> Column:
-    """Log likelihood of a word.  The bucket nearer to 0 counts, since a rare word may
-    share the other one with a telling word."""
-    one, two, ending = (F.get(table, F.col(f"f{k}")) for k in range(3))
-    return F.greatest(F.least(one, two), F.lit(0.0)) + F.least(F.greatest(one, two), F.lit(0.0)) + ending
-
-
-def _numbers(values: list[float]) -> Column:
-    return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")
+def _terms() -> list[Column]:
+    """What stands for a word: its own hash, and that of its last two characters."""
+    return [F.xxhash64("word"), F.xxhash64(F.right("word", F.lit(2)), F.lit("ending"))]
 
 
 class DomainModel:
-    """Naive Bayes over hashed words: log priors, and log likelihoods by bucket."""
+    """Naive Bayes: log priors, and a small table ``terms`` of the telling words, with
+    their hash ``term`` and a log likelihood ``w0``, ``w1`` ... for each domain."""
 
-    def __init__(self, domains: list, priors: list[float], weights: list[list[float]], bound: float = 4.0):
-        self.domains, self.priors, self.weights, self.bound = domains, priors, weights, bound
+    def __init__(self, domains: list, priors: list[float], terms: DataFrame, bound: float = 4.0):
+        self.domains, self.priors, self.terms, self.bound = domains, priors, terms, bound
 
     def evidence(self, docs: DataFrame, text: Column, keys: list[str]) -> DataFrame:
         """The keys, ``tokens`` and the summed log likelihoods ``e0``, ``e1`` ... of
         each row.  Words are added up before rows meet, so the shuffle is narrow."""
         rows = docs.select(F.monotonically_increasing_id().alias("row"), *keys, text.alias("text"))
         words = rows.select("row", *keys, _words(F.col("text")).alias("word"))
-        found = words.select("row", *keys, "word", *(f.alias(f"f{k}") for k, f in enumerate(_features(F.col("word")))))
-        sums = [F.sum(_weight(_numbers(w))) for w in self.weights]
-        tokens = F.count(F.when(F.col("word") != "", 1)).alias("tokens")
-        return found.groupBy("row", *keys).agg(tokens, *(x.alias(f"e{k}") for k, x in enumerate(sums))).drop("row")
+        features = [term.alias(name) for term, name in zip(_terms(), ("by word", "by ending"), strict=True)]
+        words = words.select("row", *keys, (F.col("word") != "").cast("int").alias("token"), *features)
+        sums = []
+        for feature in ("by word", "by ending"):
+            named = {f"w{k}": f"{feature} {k}" for k in range(len(self.domains))}
+            words = words.join(F.broadcast(self.terms.withColumnsRenamed({"term": feature} | named)), feature, "left")
+        for k in range(len(self.domains)):
+            weight = sum((F.coalesce(f"{f} {k}", F.lit(0.0)) for f in ("by word", "by ending")), F.lit(0.0))
+            sums.append(F.sum(weight).alias(f"e{k}"))
+        return words.groupBy("row", *keys).agg(F.sum("token").alias("tokens"), *sums).drop("row")
 
     def posterior(self, bound: float) -> list[Column]:
         held = [F.greatest(F.lit(-bound), F.least(F.lit(bound), F.col(f"e{k}"))) for k in range(len(self.domains))]
@@ -78,21 +72,24 @@ class DomainModel:
         return [1 / sum((F.exp(other - own) for other in scores), F.lit(0.0)) for own in scores]
 
 
-def _weights(counts: dict, sizes: dict) -> list[list[float]]:
-    """Log likelihoods of the buckets, against all domains together.  A bucket whose
-    count in a domain is within chance of the common share, or within half
-    of it, weighs nothing there: texts repeat such words, which would add up."""
-    common = [sum(n) for n in zip(*counts.values(), strict=True)]
-    table = []
-    for d in counts:
-        expected = [sizes[d] * c / sum(sizes.values()) for c in common]
-        table.append(
-            [
-                math.log((n + 1) / (e + 1)) if abs(n - e) > max(CHANCE * math.sqrt(e + 1), e / 2) else 0.0
-                for n, e in zip(counts[d], expected, strict=True)
-            ]
-        )
-    return table
+def _telling_terms(words: DataFrame, domains: list, sizes: dict) -> DataFrame:
+    """Log likelihoods of the words that tell most.  A word whose count of documents in a
+    domain is within chance of the common share, or within half of it, weighs nothing
+    there: texts repeat such words, which would add up."""
+    terms = words.select("label id", "domain", F.explode(F.array(*_terms())).alias("term")).distinct()
+    counts = terms.groupBy("term").agg(*(F.count(F.when(F.col("domain") == d, 1)).alias(f"n{k}") for k, d in enumerate(domains)))
+    everywhere = sum((F.col(f"n{k}") for k in range(len(domains))), F.lit(0))
+    weights, distances = [], []
+    for k, d in enumerate(domains):
+        n, expected = F.col(f"n{k}"), everywhere * (sizes[d] / sum(sizes.values()))
+        distance = F.abs(n - expected) / F.sqrt(expected + 1)
+        telling = (distance > CHANCE) & (F.abs(n - expected) > expected / 2)
+        weights.append(F.when(telling, F.log((n + 1) / (expected + 1))).otherwise(F.lit(0.0)).alias(f"w{k}"))
+        distances.append(F.when(telling, distance).otherwise(F.lit(0.0)))
+    found = counts.select("term", *weights, F.greatest(F.lit(0.0), *distances).alias("distance")).where("distance > 0")
+    folder = new_output_dir(words.sparkSession, "domain_terms")
+    found.orderBy(F.desc("distance"), "term").limit(VOCABULARY).drop("distance").write.parquet(folder)
+    return words.sparkSession.read.parquet(folder)
 
 
 def fit_domains(docs: DataFrame, labelled: DataFrame, id_col: str, text_col: str) -> DomainModel:
@@ -107,18 +104,13 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, id_col: str, text_col: str
     )
     texts = docs.select(F.col(id_col).alias("label id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "label id")
     tried = F.pmod(F.xxhash64("label id", F.lit("tried")), F.lit(5)) == 0
-    words = texts.where(~tried).select("label id", "domain", _words(F.col("text")).alias("word")).where("word != ''")
-    buckets = words.select("label id", "domain", F.explode(F.array(*_features(F.col("word")))).alias("bucket")).distinct()
-    found = buckets.groupBy("domain", "bucket").count().collect()
     sizes = dict(sample.where(~tried).groupBy("domain").count().collect())
     if not sizes:
         raise ValueError("no document has a domain label")
     domains = sorted(sizes)
-    counts = {d: [0] * BUCKETS for d in domains}
-    for domain, bucket, n in found:
-        counts[domain][bucket] = n  # documents with the bucket: a document may repeat a word often
+    words = texts.where(~tried).select("label id", "domain", _words(F.col("text")).alias("word")).where("word != ''")
     priors = [math.log(sizes[d] / sum(sizes.values())) for d in domains]
-    model = DomainModel(domains, priors, _weights(counts, sizes) if found else [[0.0] * BUCKETS for _ in domains])
+    model = DomainModel(domains, priors, _telling_terms(words, domains, sizes))
 
     losses = []
     for bound in BOUNDS:
@@ -183,7 +175,7 @@ def mix_to_targets(
     chances = [F.col(f"p{k}") for k in range(n)]
     folder = new_output_dir(spark, "posterior_totals")
     table.groupBy(*chances).agg(F.sum("tokens").alias("tokens")).write.parquet(folder)
-    cells = spark.read.parquet(folder)
+    cells = spark.read.parquet(folder).coalesce(1)  # one row for each posterior in hundredths
     steps: list[list[float]] = []
     start = total = None
     while len(steps) < MAX_STEPS:
@@ -193,7 +185,7 @@ def mix_to_targets(
         start = start or [max(x, 1.0) for x in reached]
         errors = [(x - total * share / sum(shares)) / first for x, share, first in zip(reached, shares, start, strict=True)]
         moved = max((abs(a - b) for a, b in zip(errors, steps[-1], strict=True)), default=1.0) if steps else 1.0
-        if max(map(abs, errors)) < TOLERANCE or moved < TOLERANCE / 10 or not total:
+        if max(map(abs, errors)) < TOLERANCE or moved < TOLERANCE / 2 or not total:
             break
         steps.append(errors)
     rate = _rate(steps, chances)
