@@ -38,7 +38,7 @@ BUCKET = 24
 CHUNK = 256
 #: Estimated similarity from which sets are looked at exactly, and from which a set has
 #: all its partners among those linked to the same member (with room for errors).
-LINK, SETTLED = 0.5, 0.8
+LINK, SETTLED = 0.35, 0.65
 
 
 def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
