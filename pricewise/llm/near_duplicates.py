@@ -36,9 +36,11 @@ RECALL = 0.98
 #: Sets that are compared all with all in one bucket, and in one exact comparison.
 BUCKET = 24
 CHUNK = 256
-#: Estimated similarity from which sets are looked at exactly, and from which a set has
-#: all its partners among those linked to the same member (with room for errors).
-LINK, SETTLED = 0.35, 0.65
+#: Estimated similarity from which two sets are looked at exactly.
+ALIKE = 0.6
+#: In large buckets: similarity to the first member from which a set joins its group, and
+#: from which all partners of the set do, too (with room for errors).
+LINK, SETTLED = 0.45, 0.75
 
 
 def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,11 +160,22 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pivot_keys, pivot_tokens = np.concatenate(([first_key], pivot_keys)), np.concatenate((first_tokens[None], pivot_tokens))
         places = np.arange(len(keys)) - starts[group]
         near = (tokens == pivot_tokens[group]).mean(axis=1)
-        found = [(keys, pivot_keys[group], near >= LINK)]
+        # a bucket turns out to be large at its row number BUCKET; the rows before have met each other
+        last_place = places[np.append(np.flatnonzero(group[1:] != group[:-1]), len(group) - 1)]
+        large = last_place[group] >= BUCKET
+        linked = near >= np.where(large, LINK, ALIKE)
+        found = [(keys, pivot_keys[group], linked)]
         # the last rows of the batch before are compared with these, too
-        rest = rest or (buckets[:0], keys[:0], tokens[:0], near[:0])
+        rest = rest or (buckets[:0], keys[:0], tokens[:0], near[:0], linked[:0])
+        if not new[0] and place <= BUCKET <= last_place[0]:
+            late = rest[0] == buckets[0]
+            found.append((rest[1][late], np.full(late.sum(), first_key), rest[3][late] >= LINK))
+            late &= rest[3] < SETTLED
+            yield go_on(rest[0][late], rest[1][late], rest[2][late], False)
         before = len(rest[1])
-        buckets_all, keys_all, tokens_all, near_all = (np.concatenate(x) for x in zip(rest, (buckets, keys, tokens, near), strict=True))
+        buckets_all, keys_all, tokens_all, near_all, linked_all = (
+            np.concatenate(x) for x in zip(rest, (buckets, keys, tokens, near, linked), strict=True)
+        )
         for by in range(1, BUCKET):
             left = np.arange(max(0, before - by), len(keys_all) - by)
             if not len(left):
@@ -171,22 +184,17 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not same.any():
                 break
             left = left[same]
-            left = left[(near_all[left] < LINK) | (near_all[left + by] < LINK)]
-            alike = (tokens_all[left] == tokens_all[left + by]).mean(axis=1) >= LINK
+            left = left[~linked_all[left] | ~linked_all[left + by]]
+            alike = (tokens_all[left] == tokens_all[left + by]).mean(axis=1) >= ALIKE
             found.append((keys_all[left + by], keys_all[left], alike))
         one, two = (np.concatenate([f[k][f[2]] for f in found]) for k in (0, 1))
         differ = one != two
         n = int(differ.sum())
         nothing = [pa.nulls(n, t) for t in (pa.int64(), pa.binary())]
         yield pa.RecordBatch.from_arrays([pa.array(one[differ]), pa.array(two[differ]), *nothing, pa.array(np.zeros(n, bool))], names=names)
-        # a bucket turns out to be large at its row number BUCKET; the rows before have met each other
-        last_place = places[np.append(np.flatnonzero(group[1:] != group[:-1]), len(group) - 1)]
-        unsettled = (near < SETTLED) & (last_place[group] >= BUCKET)
+        unsettled = (near < SETTLED) & large
         yield go_on(buckets[unsettled], keys[unsettled], tokens[unsettled], False)
-        if not new[0] and place <= BUCKET <= last_place[0]:
-            late = (rest[0] == buckets[0]) & (rest[3] < SETTLED)
-            yield go_on(rest[0][late], rest[1][late], rest[2][late], False)
-        rest = tuple(x[-(BUCKET - 1) :] for x in (buckets_all, keys_all, tokens_all, near_all))
+        rest = tuple(x[-(BUCKET - 1) :] for x in (buckets_all, keys_all, tokens_all, near_all, linked_all))
         first_key, first_tokens, bucket, place, opened = pivot_keys[-1], pivot_tokens[-1], buckets[-1], int(places[-1]) + 1, True
     if opened:
         yield go_on(np.array([bucket]), np.array([first_key]), first_tokens[None], True)
