@@ -410,14 +410,16 @@ def _bin_batches(batches, layout, n_models, base_scores, keep):
 def fit_layout(df: DataFrame, numeric: dict, levels: dict[str, list[str]] | None = None,
                max_bins: int = DEFAULT_MAX_BINS) -> FeatureLayout:
     """Bin edges per numeric feature: its distinct values when it has at most
-    ``max_bins`` of them (exact split search), else approximate quantiles.
+    ``max_bins`` of them (exact split search), else 0 and approximate quantiles of
+    its other values.  Zero stands for "none of it" in many features, and would take
+    all quantiles of one that most rows lack.
     One aggregate computes every sketch; only bounded results are collected."""
     names = list(numeric)
     cols = [numeric[n].alias(f"_n{i}") for i, n in enumerate(names)]
     base = df.select(*cols)
-    qs = [i / max_bins for i in range(max_bins)]
-    row = base.agg(*[F.percentile_approx(f"_n{i}", qs, 10 * max_bins).alias(f"q{i}")
-                     for i in range(len(names))]).first()
+    qs = [i / (max_bins - 1) for i in range(max_bins - 1)]
+    row = base.agg(*[F.percentile_approx(F.when(F.col(f"_n{i}") != 0, F.col(f"_n{i}")), qs, 10 * max_bins)
+                     .alias(f"q{i}") for i in range(len(names))]).first()
     # a feature whose quantile sketch shows few distinct values may have few
     # values overall: count them exactly, and use them all as edges if so
     low = [i for i in range(len(names)) if len(set(row[f"q{i}"] or [])) < max_bins // 2]
@@ -437,7 +439,7 @@ def fit_layout(df: DataFrame, numeric: dict, levels: dict[str, list[str]] | None
         if i in exact:
             e = np.unique(np.asarray(exact[i], dtype=np.float64))
         else:
-            e = np.unique(np.asarray(row[f"q{i}"] or [0.0], dtype=np.float64))
+            e = np.unique(np.asarray([0.0, *(row[f"q{i}"] or [])], dtype=np.float64))
         edges.append(e if len(e) else np.zeros(1))
     cats = list(levels or {})
     return FeatureLayout(names, edges, cats, [list(levels[c]) for c in cats])

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricewise.functions.columns import finite_or_zero
+from pricewise.functions.columns import finite_or_zero, level_text
 from pricewise.session import ship_package
 
 NODE_COLUMNS = ["tree", "node", "feature", "level", "threshold", "yes", "no", "missing", "gain", "cover", "leaf"]
@@ -66,7 +66,9 @@ class TreeModel:
             elif lv is None:
                 c = finite_or_zero(f) if self.prepared else F.col(f).try_cast("double")
             else:
-                c = F.coalesce((F.col(f).cast("string") == F.lit(lv)).cast("double"), F.lit(0.0))
+                # a trained model has seen missing text as a level of its own
+                text = level_text(f) if self.prepared else F.col(f).cast("string")
+                c = F.coalesce((text == F.lit(lv)).cast("double"), F.lit(0.0))
             cols.append(c)
         return cols
 

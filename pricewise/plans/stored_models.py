@@ -140,8 +140,9 @@ def latest_listings(listings: DataFrame) -> DataFrame:
 def listing_estimates_by_neighborhood(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predicted prices of current listings per neighborhood."""
     model = stored_model(spark, sf_dir)
-    latest = latest_listings(read_table(spark, sf_dir, "house_listings"))
-    scored = latest.select("neighborhood", prediction_column(spark, model).alias("p"))
+    # scored before the shuffle, which then carries four columns instead of all
+    scored = latest_listings(read_table(spark, sf_dir, "house_listings").select(
+        "id", "listed_at", "neighborhood", prediction_column(spark, model).alias("p")))
     agg = scored.groupBy("neighborhood").agg(
         F.count("*").alias("n_listings"), F.avg("p").alias("mean_prediction"),
         F.min("p").alias("min_prediction"), F.max("p").alias("max_prediction"))

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import itertools
 import json
-import os
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +25,7 @@ from pricewise.operators.encoding import fit_min_max, fit_vocabulary, level_inde
 from pricewise.operators.evaluation import regression_metrics as metrics_of
 from pricewise.operators.trees import prediction_column
 from pricewise.plans.explain import importance_types
-from pricewise.session import new_output_dir, read_table, table_path
+from pricewise.session import new_output_dir, read_table
 from pricewise.sources.models import nodes_frame, save_model, stored_model
 
 ROW = ["id", "recorded_at"]
@@ -315,33 +314,28 @@ def param_grid(grid: dict | None = None) -> list[dict]:
 
 
 def _cv_scores(spark: SparkSession, sf_dir: str, folds: int = 3, grid: dict | None = None):
-    """Mean-free fold scores of every candidate.  Candidates that differ only in
-    their number of trees share one fit: trees are added one at a time, so the
-    model with fewer trees is a prefix, scored on its way."""
+    """Fold scores of every candidate, with the feature preparation fitted on the
+    training rows of each fold.  Candidates that differ only in their number of
+    trees share one fit: trees are added one at a time, so the model with fewer
+    trees is a prefix, scored on its way."""
     cands = param_grid(grid)
     sales = labelled_sales(spark, sf_dir)
     train = sales.where(~is_test_row(F.col("id")))
-    layout, levels = house_layout(train)
-    seqs = sorted({(c["learning_rate"], c["max_depth"], c["reg_alpha"], c["reg_lambda"]) for c in cands},
-                  key=lambda s: [list(GRID[k]).index(v) if grid is None else 0 for k, v in
-                                 zip(["learning_rate", "max_depth", "reg_alpha", "reg_lambda"], s)])
+    fold = fold_of(F.col("id"), k=folds)
+    settings = list(dict.fromkeys((c["learning_rate"], c["max_depth"], c["reg_alpha"], c["reg_lambda"]) for c in cands))
     max_trees = max(c["n_estimators"] for c in cands)
-    models, index = [], {}
-    # fold-major order: neighbouring models share their training rows
-    for k in range(folds):
-        for s in seqs:
-            index[(s, k)] = len(models)
-            models.append((k, BoostParams(learning_rate=s[0], max_depth=s[1], n_trees=max_trees,
-                                          reg_alpha=s[2], reg_lambda=s[3])))
-    rows = house_rows(train, layout, levels, fold_of(F.col("id"), k=folds), [0.5] * len(models))
-    trainer = BoostedTreesTrainer(spark, layout, models)
-    result = trainer.fit(rows, eval_at=sorted({c["n_estimators"] for c in cands}))
-    result.rows.unpersist()
     out = []
-    for i, c in enumerate(cands):
-        s = (c["learning_rate"], c["max_depth"], c["reg_alpha"], c["reg_lambda"])
-        for k in range(folds):
-            n, r2 = result.scores[(index[(s, k)], c["n_estimators"])]
+    for k in range(folds):
+        layout, levels = house_layout(train.where(fold != k))
+        models = [(k, BoostParams(learning_rate=s[0], max_depth=s[1], n_trees=max_trees, reg_alpha=s[2],
+                                  reg_lambda=s[3])) for s in settings]
+        rows = house_rows(train, layout, levels, fold, [0.5] * len(models))
+        result = BoostedTreesTrainer(spark, layout, models).fit(
+            rows, eval_at=sorted({c["n_estimators"] for c in cands}))
+        result.rows.unpersist()
+        for i, c in enumerate(cands):
+            s = (c["learning_rate"], c["max_depth"], c["reg_alpha"], c["reg_lambda"])
+            n, r2 = result.scores[(settings.index(s), c["n_estimators"])]
             out.append((i, k, float(c["learning_rate"]), int(c["max_depth"]), int(c["n_estimators"]),
                         float(c["reg_alpha"]), float(c["reg_lambda"]), n, float(r2)))
     return out
@@ -351,35 +345,24 @@ FOLD_SCORE_SCHEMA = ("candidate int, fold int, learning_rate double, max_depth i
                      "reg_alpha double, reg_lambda double, n_validation bigint, r2 double")
 
 
-# Fold-score tables written in this session, by (application, sales table
-# path, its size and modification time): the search is the costly part of
-# tuning, and the same inputs give the same table.
-_FOLD_SCORES: dict = {}
+def grid_search_cv(spark: SparkSession, sf_dir: str, out_dir: str | None = None, grid: dict | None = None) -> DataFrame:
+    """R2 of each candidate (216 without a grid of one's own) on each of three
+    validation folds of the training rows; the models of a fold train together in
+    one pass per level.  Written as the fold-score table."""
+    scores = spark.createDataFrame(_cv_scores(spark, sf_dir, grid=grid), FOLD_SCORE_SCHEMA)
+    path = new_output_dir(spark, "fold_scores", out_dir)
+    scores.write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def _input_key(spark: SparkSession, sf_dir: str) -> tuple:
-    path = table_path(sf_dir, "house_sales")
-    try:
-        st = os.stat(path)
-        stamp = (st.st_size, st.st_mtime_ns)
-    except OSError:
-        stamp = None
-    return spark.sparkContext.applicationId, os.path.abspath(path), stamp
+# A grid for a quick look: learning rate against depth.
+SMALL_GRID = dict(learning_rate=[0.3, 0.1], max_depth=[2, 4], n_estimators=[10, 20], reg_alpha=[0.1], reg_lambda=[1.0])
 
 
-def grid_search_cv(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """R2 of each of the 216 candidates on each of three validation folds of
-    the training rows; all 216 x 3 models train together in one pass per level.
-    Written as the fold-score table (reused within the session for unchanged
-    input)."""
-    key = _input_key(spark, sf_dir)
-    if key[2] is not None and key in _FOLD_SCORES:
-        return spark.read.parquet(_FOLD_SCORES[key])
-    scores = spark.createDataFrame(_cv_scores(spark, sf_dir), FOLD_SCORE_SCHEMA)
-    path = new_output_dir(spark, "fold_scores", out_dir)
-    scores.write.parquet(path)
-    _FOLD_SCORES[key] = path
-    return spark.read.parquet(path)
+def rate_and_depth_search(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cross-validated R2 of eight candidates: two learning rates, two depths and
+    two numbers of trees, on three folds."""
+    return grid_search_cv(spark, sf_dir, out_dir, SMALL_GRID)
 
 
 def _best(fold_scores: DataFrame):

@@ -29,12 +29,15 @@ def stream_path(path: str) -> str:
     return path
 
 
-def table_stream(spark: SparkSession, sf_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """The table read as a stream of its Parquet files, with a declared schema."""
+def table_stream(spark: SparkSession, sf_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The table read as a stream of its Parquet files, with a declared schema.
+    All files that are there make one batch unless ``files_per_batch`` is given."""
     path = table_path(sf_dir, name)
     schema = read_table(spark, sf_dir, name).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(stream_path(path)))
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(stream_path(path))
 
 
 def _folders(out_dir: str | None, spark: SparkSession, job: str) -> tuple[str, str]:
@@ -50,14 +53,6 @@ def _drain(writer) -> None:
         raise q.exception()
 
 
-def _batches_exist(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
 def score_listings_stream(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score listings as they arrive with the latest stored model; appended to
     a Parquet table by the exactly-once file sink."""
@@ -109,7 +104,7 @@ def stream_ingest_feed(spark: SparkSession, sf_dir: str, out_dir: str | None = N
         headers = spark.read.parquet(f"{base}/headers").select("feed_file", "header")
         lines = batch.select("feed_file", "line_no", "line")
         prev = f"{base}/pending/batch={batch_id - 1}"
-        if batch_id > 0 and _batches_exist(spark, prev):
+        if batch_id > 0:  # every batch leaves such a folder; one that can't be read must stop the stream
             lines = lines.unionByName(spark.read.parquet(prev).select("feed_file", "line_no", "line"))
         lines.join(headers, "feed_file", "left_anti").write.mode("overwrite").parquet(
             f"{base}/pending/batch={batch_id}")

@@ -2,10 +2,13 @@
 properties of fitting and scoring."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from pricewise.functions.columns import finite_or_zero, is_test_row
+from pricewise.operators.boosting import fit_layout
+from pricewise.operators.trees import TreeModel
 from pricewise.plans import training
 from pricewise.session import read_table
 
@@ -88,5 +91,25 @@ def test_stump_is_first_split_of_brute_force(spark, small):
 def test_train_evaluate_export_quality(spark, small):
     m = training.train_evaluate_export(spark, small).first()
     assert m["n"] > 0 and m["r2"] >= 0.7
-    assert m["mean_squared_error"] == pytest.approx(m["mean_squared_error"])
+    assert m["mean_absolute_error"] ** 2 <= m["mean_squared_error"] <= m["max_error"] ** 2
     assert 0 <= m["median_absolute_error"] <= m["max_error"]
+
+
+def test_edges_of_a_feature_that_most_rows_lack(spark):
+    """99.5% zeros and over 64 other values: the feature must stay usable."""
+    rows = [(float(k % 20000 // 200) if k % 200 == 0 else 0.0,) for k in range(40000)]
+    df = spark.createDataFrame([(v * 7,) for (v,) in rows], "x double")
+    layout = fit_layout(df, {"x": F.col("x")})
+    assert len(layout.edges[0]) > 30 and layout.edges[0][0] == 0.0 and layout.edges[0][1] > 0
+
+
+def test_trained_model_scores_missing_text_as_its_level(spark):
+    nodes = pd.DataFrame([
+        (0, 0, "fence", "unknown", 1.0, 1, 2, 1, 1.0, 2.0, None),
+        (0, 1, None, None, None, None, None, None, None, 1.0, 5.0),
+        (0, 2, None, None, None, None, None, None, None, 1.0, 9.0),
+    ], columns=["tree", "node", "feature", "level", "threshold", "yes", "no", "missing", "gain", "cover", "leaf"])
+    df = spark.createDataFrame([("wood",), (None,)], "fence string")
+    for prepared, want in ((True, [0.0, 1.0]), (False, [0.0, 0.0])):
+        model = TreeModel(0, nodes, {"base_score": 0.0}, prepared)
+        assert [r[0] for r in df.select(*model.input_columns()).collect()] == want
