@@ -172,20 +172,13 @@ def _empty_tree(depth: int) -> dict:
                 split=np.zeros(size, dtype=bool), leaf=np.zeros(size), depth=depth)
 
 
-HIST_SCHEMA = T.StructType([
-    T.StructField("m", T.IntegerType()), T.StructField("blk", T.IntegerType()),
-    T.StructField("tn", T.BinaryType()), T.StructField("tg", T.BinaryType()), T.StructField("th", T.BinaryType()),
-    T.StructField("keys", T.BinaryType()), T.StructField("g", T.BinaryType()), T.StructField("h", T.BinaryType())])
+#: Partial sums of gradients and counts: of the rows of a node with one feature value
+#: (key = node * width + value), or of all rows of a node (key = -1 - node).
+HIST_SCHEMA = "m int, blk int, key long, g double, h double"
 
 SPLIT_SCHEMA = ("m int, node int, G double, H double, gain double, key long, "
                 "gl double, hl double, gr double, hr double")
 
-# Largest bound (partitions x nodes x keys) of partial histograms that are
-# summed on the driver instead of in a shuffle.
-DRIVER_REDUCE_ENTRIES = 1 << 24
-# ... and only for a few models: many models' split searches run in parallel
-# on the executors instead of one after another on the driver.
-DRIVER_REDUCE_MODELS = 8
 # Nodes per reduce group: a group's histogram is bounded by this x keys.
 BLOCK_BITS = 5
 
@@ -297,7 +290,6 @@ def _histograms(batches, layout, models, plan: LevelPlan, n_models):
                 hg += np.bincount(flat, weights=w, minlength=size)
                 hh += np.bincount(flat, minlength=size)
             acc[(a0, a1)] = (hg, hh)
-    out = []
     for (a0, a1), val in acc.items():
         if val is None:
             continue
@@ -316,37 +308,27 @@ def _histograms(batches, layout, models, plan: LevelPlan, n_models):
             gkeys = nodes * width + nz[lo:hi] % width
             th_all = tot_h[plan.node_off[a]:plan.node_off[a + 1]]
             tg_all = tot_g[plan.node_off[a]:plan.node_off[a + 1]]
-            blk_k = nodes >> BLOCK_BITS
-            blk_n = fr >> BLOCK_BITS
-            for b in np.unique(blk_k):
-                sk = blk_k == b
-                sn = (blk_n == b) & (th_all > 0)
-                out.append((int(plan.act[a]), int(b), fr[sn].tobytes(), tg_all[sn].tobytes(),
-                            th_all[sn].tobytes(), gkeys[sk].astype(np.int64).tobytes(),
-                            hg[nz[lo:hi][sk]].tobytes(), hh[nz[lo:hi][sk]].tobytes()))
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in HIST_SCHEMA.fields])
+            seen = th_all > 0
+            yield pd.DataFrame({
+                "m": int(plan.act[a]), "blk": np.concatenate((fr[seen], nodes)) >> BLOCK_BITS,
+                "key": np.concatenate((-1 - fr[seen], gkeys)), "g": np.concatenate((tg_all[seen], hg[nz[lo:hi]])),
+                "h": np.concatenate((th_all[seen], hh[nz[lo:hi]]))})
 
 
 def _find_splits(pdf: pd.DataFrame, layout, models) -> pd.DataFrame:
-    """Sum a block's partial histograms and pick every node's best split."""
+    """Pick the best split of every node of a block from its summed histogram."""
     m = int(pdf["m"].iloc[0])
     params = models[m][1]
     allowed = models[m][2] if len(models[m]) > 2 else None
     width = layout.width
-    tn = np.concatenate([np.frombuffer(b, dtype=np.int64) for b in pdf["tn"]])
-    tg = np.concatenate([np.frombuffer(b, dtype=np.float64) for b in pdf["tg"]])
-    th = np.concatenate([np.frombuffer(b, dtype=np.float64) for b in pdf["th"]])
-    nodes, inv = np.unique(tn, return_inverse=True)
-    G = np.bincount(inv, weights=tg, minlength=len(nodes))
-    H = np.bincount(inv, weights=th, minlength=len(nodes))
-    keys = np.concatenate([np.frombuffer(b, dtype=np.int64) for b in pdf["keys"]])
-    kg = np.concatenate([np.frombuffer(b, dtype=np.float64) for b in pdf["g"]])
-    kh = np.concatenate([np.frombuffer(b, dtype=np.float64) for b in pdf["h"]])
-    row = np.searchsorted(nodes, keys // width)
-    flat = row * width + keys % width
-    hist_g = np.bincount(flat, weights=kg, minlength=len(nodes) * width).reshape(len(nodes), width)
-    hist_h = np.bincount(flat, weights=kh, minlength=len(nodes) * width).reshape(len(nodes), width)
+    keys, g, h = (pdf[c].to_numpy() for c in ("key", "g", "h"))
+    whole = np.flatnonzero(keys < 0)
+    whole = whole[np.argsort(-keys[whole])]
+    nodes, G, H = -1 - keys[whole], g[whole], h[whole]
+    part = keys >= 0
+    flat = np.searchsorted(nodes, keys[part] // width) * width + keys[part] % width
+    hist_g, hist_h = np.zeros((len(nodes), width)), np.zeros((len(nodes), width))
+    hist_g.ravel()[flat], hist_h.ravel()[flat] = g[part], h[part]
     gain, key, gl, hl, gr, hr = best_splits(layout, G, H, hist_g, hist_h, params, allowed)
     return pd.DataFrame({"m": m, "node": nodes.astype(np.int32), "G": G, "H": H, "gain": gain, "key": key,
                          "gl": gl, "hl": hl, "gr": gr, "hr": hr})
@@ -484,10 +466,6 @@ class BoostedTreesTrainer:
         self.models = models
         self.checkpoint_every = checkpoint_every
         self.timings = {"level": 0.0, "apply": 0.0}
-        # finished trees are folded into the next level's pass and written
-        # into the cached predictions only every few trees (a job saved per
-        # tree); many models at once make that folding costly, so less then
-        self.max_pending = max(1, min(checkpoint_every, 200 // max(1, len(models))))
         ship_package(spark)
         ensure_checkpoint_dir(spark)
 
@@ -497,16 +475,8 @@ class BoostedTreesTrainer:
         plan.pending = pending
         hist = cur.select("_bins", "_y", "_fold", "_pred").mapInPandas(
             lambda it: _histograms(it, layout, models, plan, n), HIST_SCHEMA)
-        # partial histograms are bounded by partitions x nodes x keys; when
-        # that bound is small they are summed on the driver (one stage less),
-        # otherwise Spark shuffles them by (model, node block)
-        bound = self.partitions * int(plan.node_off[-1]) * layout.width
-        if bound <= DRIVER_REDUCE_ENTRIES and len(plan.act) <= DRIVER_REDUCE_MODELS:
-            parts = hist.toPandas()
-            if parts.empty:
-                return []
-            out = [_find_splits(g, layout, models) for _, g in parts.groupby(["m", "blk"], sort=False)]
-            return [row for frame in out for row in frame.to_dict("records")]
+        # summed by key first, so that a block's group doesn't grow with the number of tasks
+        hist = hist.groupBy("m", "blk", "key").agg(F.sum("g").alias("g"), F.sum("h").alias("h"))
         res = hist.groupBy("m", "blk").applyInPandas(lambda pdf: _find_splits(pdf, layout, models), SPLIT_SCHEMA)
         return [r.asDict() for r in res.collect()]
 
@@ -532,7 +502,6 @@ class BoostedTreesTrainer:
         # spread the rows over every core; round-robin is stable because the
         # binned rows are materialised (cached, then checkpointed) right away
         cur = rows.repartition(parts).cache()
-        self.partitions = parts
         cur.count()
         records = [[] for _ in models]
         scores = {}
@@ -589,8 +558,7 @@ class BoostedTreesTrainer:
                 records[m].append(recs[m])
             pending_trees += [(m, trees[m]) for m in active]
             last = t + 1 == max_trees
-            due = (t + 1) % self.checkpoint_every == 0 or last or len(pending_trees) >= self.max_pending \
-                or bool(eval_at and (t + 1) in eval_at)
+            due = (t + 1) % self.checkpoint_every == 0 or last or bool(eval_at and (t + 1) in eval_at)
             if due:
                 t0 = time.time()
                 todo = pending_trees
