@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from pricewise import schema as S
 
-# Split on commas that are outside double quotes (an even number of quotes follows).
-_FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it, whose quoted parts may hold commas.  Possessive, so
+# that each character is read once.
+_FIELD = ',([^,"]*+(?:"[^"]*+(?:"|$)[^,"]*+)*+)'
 # Tokens that stand for a missing value.
 MISSING_TOKENS = ["NA", ""]
 
@@ -39,7 +40,8 @@ def clean_text(line: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    return F.split(text, _FIELD_SPLIT, -1)
+    """Fields between the commas that are outside double quotes."""
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1))
 
 
 def unquote(field: Column) -> Column:
@@ -60,22 +62,24 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     Returns feed_file, line_no, line, every sales column (typed), n_missing and
     ``reason`` (NULL for a good line).  Blank lines and header repeats are dropped."""
     types = column_types()
-    # each header is split once, on the (small) header side of the join
+    names = list(types)
+    # each header is split once, on the (small) header side of the join; of columns
+    # with one name the first counts
     hdr = headers.select("feed_file", "header", split_fields(F.col("header")).alias("_hdr"))
+    places = F.array(*[F.array_position("_hdr", c).cast("int") - 1 for c in names])
+    hdr = hdr.select("feed_file", "header", F.size("_hdr").alias("_nh"), places.alias("_at"))
     t = lines.select("feed_file", "line_no", "line", clean_text(F.col("line")).alias("_text")).join(
         hdr, "feed_file")
     t = t.where((F.trim(F.col("_text")) != "") & (F.col("_text") != F.col("header")))
     t = t.withColumn("_raw", split_fields(F.col("_text")))
     t = t.withColumn("_tok", F.transform("_raw", lambda f: F.when(
-        unquote(f).isin(MISSING_TOKENS) & ~f.startswith('"'), F.lit(None).cast("string")).otherwise(unquote(f))))
-    names = list(types)
-    # tokens by the file's own header names (a line with another field count
-    # is quarantined, so it gets no map)
-    t = t.select("feed_file", "line_no", "line", F.size("_raw").alias("_nf"), F.size("_hdr").alias("_nh"),
-                 F.when(F.size("_raw") == F.size("_hdr"), F.map_from_arrays("_hdr", "_tok")).alias("_m"))
+        unquote(f).isin(MISSING_TOKENS), F.lit(None).cast("string")).otherwise(unquote(f))))
+    # a line with another field count than the header is quarantined and gets no tokens
+    t = t.select("feed_file", "line_no", "line", F.size("_raw").alias("_nf"), "_nh", "_at",
+                 F.when(F.size("_raw") == F.col("_nh"), F.col("_tok")).alias("_tok"))
     cols, bad = [], []
     for i, c in enumerate(names):
-        tok = F.col("_m")[c]
+        tok = F.get("_tok", F.get("_at", F.lit(i)))
         val = tok if types[c] == "string" else tok.try_cast(types[c])
         cols.append(val.alias(c))
         bad.append(F.when(tok.isNotNull() & val.isNull(), F.lit(c)))

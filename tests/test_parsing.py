@@ -53,3 +53,14 @@ def test_header_decides_positions(spark):
                                "feed_file string, line_no bigint, line string")
     row = parse_lines(df, file_headers(df)).first()
     assert row["id"] == 77 and row["ms_sub_class"] == 60 and row["reason"] is None
+
+
+def test_repeated_header_name_and_quoted_missing(spark):
+    cols = list(column_types())
+    values = _row(id="5", fence='"NA"', alley='""').split(",")
+    lines = [",".join([*cols, "id"]), ",".join([*values, "6"])]
+    df = spark.createDataFrame([("h.csv", i + 1, t) for i, t in enumerate(lines)],
+                               "feed_file string, line_no bigint, line string")
+    row = parse_lines(df, file_headers(df)).first()
+    assert row["id"] == 5 and row["reason"] is None
+    assert row["fence"] is None and row["alley"] is None and row["n_missing"] == 2
