@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -43,10 +44,41 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def new_output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """A fresh folder for one run of ``job``: under ``out_dir`` if given, else
-    under the shared folder.  Each run gets its own folder, so runs never clash."""
-    base = out_dir.rstrip("/") if out_dir else shared_dir(spark) + "/pricewise"
-    return f"{base}/{job}/{uuid.uuid4().hex[:12]}"
+    """A fresh folder for one run of ``job``.
+
+    With ``out_dir`` it is the next version, ``out_dir/job/version=N``, which later
+    jobs find with ``newest_output``; earlier versions stay for those who still read
+    them.  Without, it has a random name under the shared folder."""
+    if not out_dir:
+        return f"{shared_dir(spark)}/pricewise/{job}/{uuid.uuid4().hex[:12]}"
+    folder = f"{out_dir.rstrip('/')}/{job}"
+    return f"{folder}/version={max(_versions(spark, folder), default=0) + 1}"
+
+
+def _versions(spark: SparkSession, folder: str, table: str | None = None) -> list[int]:
+    """Numbers of the versions in ``folder``; with ``table`` only those in which the
+    table at this path below the version is complete."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(path(folder))] if fs.exists(path(folder)) else []
+    found = [n for n in names if re.fullmatch("version=[0-9]+", n)]
+    if table is not None:
+        found = [n for n in found if fs.exists(path("/".join(filter(None, (folder, n, table, "_SUCCESS")))))]
+    return [int(n.removeprefix("version=")) for n in found]
+
+
+def newest_output(spark: SparkSession, job: str, out_dir: str, table: str = "") -> str | None:
+    """Path of the newest complete ``table`` that ``job`` wrote under ``out_dir``
+    (by default the job's only one), or None."""
+    folder = f"{out_dir.rstrip('/')}/{job}"
+    version = max(_versions(spark, folder, table), default=None)
+    return version and f"{folder}/version={version}/{table}".rstrip("/")
+
+
+def output_exists(spark: SparkSession, folder: str) -> bool:
+    """Whether a job has finished writing a table to ``folder``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
 
 
 def table_path(sf_dir: str, name: str) -> str:
