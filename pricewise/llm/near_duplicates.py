@@ -207,22 +207,21 @@ def _candidates(sets: DataFrame, runs: int) -> DataFrame:
     """Links (``one``, ``two``) that connect all sets which may be similar."""
     spark = sets.sparkSession
     kind = "bucket long, key long, tokens binary"
-    front, links = sets.mapInArrow(_split(runs), kind), None
+    order = ["bucket", "key"]
+    front, folders = sets.mapInArrow(_split(runs), kind), []
     while True:
-        folder = new_output_dir(spark, "set_links")
-        order = ["bucket", "key"]
-        front.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare, LINKS).write.parquet(folder)
-        found = spark.read.parquet(folder)
-        met = found.where("two is not null").select("one", "two")
-        links = met if links is None else links.unionAll(met)
-        # two rows for each task at most: buckets that went over the edge of a task
-        edges = found.where("edge").select("bucket", F.col("one").alias("key"), "tokens").distinct()
-        again = edges.repartition("bucket").sortWithinPartitions(*order).mapInArrow(_compare, LINKS)
-        links = links.unionAll(again.where("two is not null").select("one", "two"))
-        front = found.where("tokens is not null and not edge").select("bucket", F.col("one").alias("key"), "tokens").distinct()
+        folders.append(new_output_dir(spark, "set_links"))
+        front.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare, LINKS).write.parquet(folders[-1])
+        found = spark.read.parquet(folders[-1])
+        front = found.where("tokens is not null and not edge").select("bucket", F.col("one").alias("key"), "tokens")
         if front.isEmpty():
-            return links.distinct()
+            break
         front = front.mapInArrow(_split(None), kind)
+    found = spark.read.parquet(*folders)
+    # two rows for each task at most: buckets that went over the edge of a task
+    edges = found.where("edge").select("bucket", F.col("one").alias("key"), "tokens").distinct()
+    again = edges.repartition("bucket").sortWithinPartitions(*order).mapInArrow(_compare, LINKS)
+    return found.unionAll(again).where("two is not null").select("one", "two").distinct()
 
 
 def _linked(similarity: float):
