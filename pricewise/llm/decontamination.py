@@ -2,13 +2,15 @@
 
 An item that occurs in a text with at most ``e`` edits, cut into ``e + 1``
 pieces, has a piece that occurs unchanged.  One automaton finds all pieces of all
-items while it reads a text once; around each hit, Myers' bit-parallel algorithm
-computes the edit distance of the whole item.
+items while it reads a text once.  Pieces are short, so most hits are chance: around
+a hit, Myers' bit-parallel algorithm compares ever longer parts of the item, each with
+its share of the edits, and the whole item last (Navarro and Baeza-Yates 1999).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -22,7 +24,8 @@ from pricewise.session import ship_package
 #: Characters of benchmark items that one automaton holds (a few hundred bytes each
 #: with its pieces).  A larger benchmark is searched in several blocks.
 BLOCK_CHARS = 2_000_000
-EDIT_SHARE = 0.06
+#: Enough for a few replaced words in an item of common length.
+EDIT_SHARE = 0.12
 
 _BREAKS = str.maketrans("\t\n\r\x0b\x0c", "     ")
 
@@ -35,13 +38,20 @@ def plain(text: str) -> str:
     return lower.translate(_BREAKS) if not lower.isprintable() else lower
 
 
+@lru_cache(maxsize=1 << 16)
+def _places(item: str) -> dict[str, int]:
+    """For each character, the bits of its places in ``item``."""
+    places: dict[str, int] = {}
+    for k, c in enumerate(item):
+        places[c] = places.get(c, 0) | 1 << k
+    return places
+
+
 def edit_search(item: str, text: str) -> tuple[int, int]:
     """Fewest edits that turn ``item`` into some part of ``text``, and where the
     first such part ends (Myers 1999, one bit of an integer for each character)."""
     full, top = (1 << len(item)) - 1, 1 << (len(item) - 1)
-    places: dict[str, int] = {}
-    for k, c in enumerate(item):
-        places[c] = places.get(c, 0) | 1 << k
+    places = _places(item)
     plus, minus, distance = full, 0, len(item)
     best = distance, 0
     for k, c in enumerate(text):
@@ -61,18 +71,66 @@ def edit_search(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+def within(item: str, text: str, edits: int) -> bool:
+    """Whether some part of ``text`` is at most ``edits`` edits from ``item``."""
+    full, top, places = (1 << len(item)) - 1, 1 << (len(item) - 1), _places(item)
+    plus, minus, distance = full, 0, len(item)
+    for left, c in enumerate(text, 1 - len(text)):
+        same = places.get(c, 0)
+        zero = (((same & plus) + plus) ^ plus) | same | minus
+        up = minus | (full & ~(zero | plus))
+        down = plus & zero
+        if up & top:
+            distance += 1
+        elif down & top:
+            distance -= 1
+            if distance <= edits:
+                return True
+        if distance + left > edits:  # each character left lowers it by one at most
+            return False
+        up = up << 1
+        plus = full & ((down << 1) | ~(zero | up))
+        minus = full & up & zero
+    return distance <= edits
+
+
+def cut(start: int, end: int, edits: int, around: tuple = ()) -> Iterator[tuple[int, int, tuple]]:
+    """Pieces (start, end) of a part of an item, one more than ``edits``, each with the
+    parts around it from the smallest on: (start, end, edits).
+
+    A part with at most ``a + b + 1`` edits has at most ``a`` in its first half or ``b``
+    in its second, so an occurrence has a piece without edits all of whose parts keep
+    to theirs."""
+    if not edits:
+        yield start, end, around
+        return
+    first = (edits - 1) // 2
+    middle = start + (end - start) * (first + 1) // (edits + 1)
+    around = ((start, end, edits), *around)
+    yield from cut(start, middle, first, around)
+    yield from cut(middle, end, edits - 1 - first, around)
+
+
+def beside(item: str, start: int, end: int, around: tuple) -> tuple[int, int, str, str]:
+    """What must stand next to the piece if one edit is left for it and its neighbour: one
+    half of the neighbour, in the given range."""
+    if not around or around[0][2] != 1:
+        return 0, 0, "", ""
+    a, b = (end, around[0][1]) if around[0][0] == start else (around[0][0], start)
+    return a - 1, b + 1, item[a : (a + b) // 2], item[(a + b) // 2 : b]
+
+
 class ItemSearch:
     """Finds (number of the item, edits, start, end) of all items in a text."""
 
     def __init__(self, items: list[str], edit_share: float):
         self.items = [plain(x or "").strip() for x in items]
         self.budget = [int(edit_share * len(x)) for x in self.items]
-        pieces: dict[str, list[tuple[int, int]]] = {}
+        pieces: dict[str, list[tuple[int, int, tuple, tuple]]] = {}
         for number, (item, edits) in enumerate(zip(self.items, self.budget, strict=True)):
-            cuts = [len(item) * k // (edits + 1) for k in range(edits + 2)]
-            for a, b in zip(cuts, cuts[1:], strict=False):
+            for a, b, around in cut(0, len(item), edits):
                 if a < b:
-                    pieces.setdefault(item[a:b], []).append((number, a))
+                    pieces.setdefault(item[a:b], []).append((number, a, beside(item, a, b, around), around[:-1]))
         self.automaton = ahocorasick.Automaton()
         for piece, places in pieces.items():
             self.automaton.add_word(piece, (len(piece), places))
@@ -87,12 +145,17 @@ class ItemSearch:
         found: dict[int, tuple[int, int, int, int]] = {}
         done: dict[int, int] = {}  # by item: windows were searched up to here
         for last, (size, places) in self.automaton.iter(text):
-            for number, offset in places:
-                edits, item = self.budget[number], self.items[number]
+            for number, offset, (a, b, one, other), parts in places:
                 begin = last + 1 - size - offset
+                near = text[max(0, begin + a) : max(0, begin + b)]
+                if one not in near and other not in near:
+                    continue
+                edits, item = self.budget[number], self.items[number]
                 # hits of one occurrence begin within the budget of each other
                 if number in done and begin <= done[number]:
                     continue
+                if not all(within(item[a:b], text[max(0, begin + a - k) : begin + b + k], k) for a, b, k in parts):
+                    continue
                 low, high = max(0, begin - edits), begin + len(item) + 2 * edits
                 distance, end = edit_search(item, text[low:high])
                 if distance > edits:
