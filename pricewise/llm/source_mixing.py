@@ -28,9 +28,10 @@ BOUNDS = (0.5, 1.0, 1.5, 2.0, 3.0, 4.0, 6.0, 8.0)
 STAY = 1e-3
 #: Standard deviations from the common share that still count as chance.
 CHANCE = 4
-MAX_STEPS = 40
-#: Steps end when no total misses its target, or moves, by more than this share.
+#: Steps end when no total misses its target by more than this share of its first value.
 TOLERANCE = 1e-3
+#: They also end when so many steps in a row took less than a hundredth off the largest miss.
+PATIENCE = 10
 
 
 def _words(text: Column) -> Column:
@@ -125,16 +126,20 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, id_col: str, text_col: str
 
 
 def _rate(steps: list[list[float]], posterior: list[Column]) -> Column:
-    """The rate after the given gradient steps, from 1 on."""
+    """``rate`` after the given gradient steps, from 1 on, and ``ahead``, where the next
+    step starts: further on in the direction of the last one, so that fewer steps are
+    needed (Nesterov 1983).  A step holds the errors and how far to go on."""
+    start = F.struct(F.lit(1.0).alias("rate"), F.lit(1.0).alias("ahead"))
     if not steps:
-        return F.lit(1.0)
+        return start
     past = F.transform(F.split(F.lit(";".join(",".join(map(repr, s)) for s in steps)), ";"), lambda s: F.split(s, ",").cast("array<double>"))
 
-    def step(rate: Column, errors: Column) -> Column:
+    def step(at: Column, errors: Column) -> Column:
         pull = sum((F.get(errors, F.lit(k)) * p for k, p in enumerate(posterior)), F.lit(0.0))
-        return F.greatest(F.lit(0.0), rate - (pull + STAY * (rate - 1)) / (1 + STAY))
+        rate = F.greatest(F.lit(0.0), at["ahead"] - (pull + STAY * (at["ahead"] - 1)) / (1 + STAY))
+        return F.struct(rate.alias("rate"), (rate + F.get(errors, F.lit(len(posterior))) * (rate - at["rate"])).alias("ahead"))
 
-    return F.aggregate(past, F.lit(1.0), step)
+    return F.aggregate(past, start, step)
 
 
 def mix_to_targets(
@@ -152,8 +157,9 @@ def mix_to_targets(
     total stays that of the input.
 
     Returns a row for each document: id, source, ``tokens`` (words), ``posterior``
-    (map from domain to probability, in hundredths), ``rate`` and ``copies``, a whole
-    number that is the rate on average, drawn from a hash of the id.  Null and empty
+    (map from domain to probability, in hundredths), ``rate``, ``copies``, a whole
+    number that is the rate on average, drawn from a hash of the id, and ``reached``,
+    the same in all rows: the token share of each domain under these rates.  Null and empty
     texts have no tokens and the posterior of the labels.  Rows with equal or null
     ids each get a rate.  A domain without any expected tokens cannot be filled; the
     others then come as near to their targets as they can."""
@@ -177,20 +183,24 @@ def mix_to_targets(
     table.groupBy(*chances).agg(F.sum("tokens").alias("tokens")).write.parquet(folder)
     cells = spark.read.parquet(folder).coalesce(1)  # one row for each posterior in hundredths
     steps: list[list[float]] = []
-    start = total = None
-    while len(steps) < MAX_STEPS:
-        rate = _rate(steps, chances)
-        sums = cells.agg(F.sum("tokens"), *(F.sum(F.col("tokens") * rate * p) for p in chances)).first()
-        total, reached = sums[0] or 0, [x or 0.0 for x in sums[1:]]
+    start, misses = None, []
+    while True:
+        moved = cells.select("*", _rate(steps, chances).alias("at"))
+        sums = moved.agg(F.sum("tokens"), *(F.sum(F.col("tokens") * F.col(f"at.{x}") * p) for x in ("rate", "ahead") for p in chances)).first()
+        total, reached, ahead = sums[0] or 0, [x or 0.0 for x in sums[1 : n + 1]], [x or 0.0 for x in sums[n + 1 :]]
         start = start or [max(x, 1.0) for x in reached]
-        errors = [(x - total * share / sum(shares)) / first for x, share, first in zip(reached, shares, start, strict=True)]
-        moved = max((abs(a - b) for a, b in zip(errors, steps[-1], strict=True)), default=1.0) if steps else 1.0
-        if max(map(abs, errors)) < TOLERANCE or moved < TOLERANCE / 2 or not total:
+        wanted = [total * share / sum(shares) for share in shares]
+        misses.append(max(abs(x - w) / first for x, w, first in zip(reached, wanted, start, strict=True)))
+        stuck = len(misses) > PATIENCE and min(misses[-PATIENCE:]) > 0.99 * min(misses[:-PATIENCE])
+        if misses[-1] < TOLERANCE or stuck or not total:
             break
-        steps.append(errors)
-    rate = _rate(steps, chances)
+        errors = [(x - w) / first for x, w, first in zip(ahead, wanted, start, strict=True)]
+        steps.append([*errors, len(steps) / (len(steps) + 3)])
+    rate = _rate(steps, chances)["rate"]
     drawn = F.pmod(F.xxhash64("id", F.lit("copies")), F.lit(1_000_003)) / 1_000_003.0
     pairs = [x for d, p in zip(model.domains, chances, strict=True) for x in (F.lit(d), p)]
+    used = sum(reached) or 1.0
+    shares = [x for d, r in zip(model.domains, reached, strict=True) for x in (F.lit(d), F.lit(r / used))]
     return table.select(
         F.col("id").alias(id_col),
         F.col("source").alias(source_col),
@@ -198,4 +208,5 @@ def mix_to_targets(
         F.create_map(*pairs).alias("posterior"),
         rate.alias("rate"),
         F.floor(rate + drawn).cast("long").alias("copies"),
+        F.create_map(*shares).alias("reached"),
     )
