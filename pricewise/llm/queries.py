@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricewise.llm import (
     decontamination,
+    language_id,
     license_scan,
     line_dedup,
     near_duplicates,
@@ -90,3 +91,11 @@ def scan_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lines of each document that repeat an earlier line, up to a few edits."""
     return line_dedup.repeated_lines(read_table(spark, sf_dir, "documents"))
+
+
+def identify_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main language of each document; a fifth of them is held out for evaluation."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = language_id.identify_languages(docs, language_id.fit_languages(docs.where(~held_out)))
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("language").alias("lang_pred"), "score")
