@@ -12,11 +12,11 @@ MAX_DOUBLE = 1.7976931348623157e308
 INF = float("inf")
 
 
-def level_text(c: Column | str, token: str = UNKNOWN_LEVEL) -> Column:
+def level_text(c: Column | str, token: str | None = UNKNOWN_LEVEL) -> Column:
     """Category level as exact text; integers print without a decimal point,
-    and a missing value becomes its own level."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(col.cast("string"), F.lit(token))
+    and a missing value becomes its own level (NULL without a token)."""
+    text = (F.col(c) if isinstance(c, str) else c).cast("string")
+    return text if token is None else F.coalesce(text, F.lit(token))
 
 
 def zero_filled(c: Column | str) -> Column:

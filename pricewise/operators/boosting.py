@@ -77,12 +77,12 @@ class FeatureLayout:
         self.is_num_key = seg < self.n_num
 
 
-def _segment_cumsum(v: np.ndarray, layout: FeatureLayout) -> np.ndarray:
-    """Prefix sums restarted at each feature's first key (last axis)."""
-    cs = np.cumsum(v, axis=-1)
-    starts = layout.offsets[:-1]
-    before = np.where(starts > 0, cs[..., np.maximum(starts - 1, 0)], 0.0)
-    return cs - before[..., layout.segment]
+def _running_sums(v: np.ndarray, layout: FeatureLayout) -> np.ndarray:
+    """Prefix sums along the keys of each numeric feature."""
+    sums = np.empty_like(v)
+    for first, last in zip(layout.offsets[:layout.n_num], layout.offsets[1:]):
+        np.cumsum(v[:, first:last], axis=1, out=sums[:, first:last])
+    return sums
 
 
 def _soft(g: np.ndarray, alpha: float) -> np.ndarray:
@@ -90,8 +90,13 @@ def _soft(g: np.ndarray, alpha: float) -> np.ndarray:
 
 
 def _score(g, h, alpha, lam):
-    t = _soft(g, alpha)
-    return t * t / (h + lam)
+    t = np.abs(g)
+    if alpha:
+        t -= alpha
+        np.maximum(t, 0.0, out=t)
+    t *= t
+    t /= h + lam
+    return t
 
 
 def best_splits(layout: FeatureLayout, G: np.ndarray, H: np.ndarray, hist_g: np.ndarray, hist_h: np.ndarray,
@@ -100,27 +105,33 @@ def best_splits(layout: FeatureLayout, G: np.ndarray, H: np.ndarray, hist_g: np.
 
     Returns (gain, key, GL, HL, GR, HR), key -1 where no valid split exists.
     Ties (within 1e-9 relative) go to the lowest key: lowest feature, then bin."""
-    num = layout.is_num_key
-    cg, ch = _segment_cumsum(hist_g, layout), _segment_cumsum(hist_h, layout)
-    gl = np.where(num, cg, G[:, None] - hist_g)
-    hl = np.where(num, ch, H[:, None] - hist_h)
-    gr, hr = G[:, None] - gl, H[:, None] - hl
-    last_bin = np.zeros(layout.width, dtype=bool)
-    last_bin[layout.offsets[1:layout.n_num + 1] - 1] = True
-    valid = (hl >= p.min_child_weight) & (hr >= p.min_child_weight) & ~(num & last_bin)
+    n = int(layout.offsets[layout.n_num])   # keys of numeric features come first
+    gl, hl = np.empty_like(hist_g), np.empty_like(hist_h)
+    gl[:, :n], hl[:, :n] = _running_sums(hist_g[:, :n], layout), _running_sums(hist_h[:, :n], layout)
+    np.subtract(G[:, None], hist_g[:, n:], out=gl[:, n:])
+    np.subtract(H[:, None], hist_h[:, n:], out=hl[:, n:])
+    valid = (hl >= p.min_child_weight) & (hl <= (H - p.min_child_weight)[:, None])
+    valid[:, layout.offsets[1:layout.n_num + 1] - 1] = False   # the last bin has nothing to its right
     if allowed is not None:
         valid &= allowed[layout.segment]
-    parent = _score(G, H, p.reg_alpha, p.reg_lambda)[:, None]
-    gain = _score(gl, hl, p.reg_alpha, p.reg_lambda) + _score(gr, hr, p.reg_alpha, p.reg_lambda) - parent
-    gain = np.where(valid, gain, -np.inf)
-    top = gain.max(axis=1)
-    tol = 1e-9 * np.maximum(np.abs(top), 1e-300)
-    cand = gain >= (top - tol)[:, None]
-    key = np.argmax(cand, axis=1)
+    # Most keys of a small node hold none of its rows, so only the others are scored.
+    where = np.flatnonzero(valid)
+    node = where // layout.width
+    left_g, left_h = gl.ravel()[where], hl.ravel()[where]
+    gain = _score(left_g, left_h, p.reg_alpha, p.reg_lambda)
+    gain += _score(G[node] - left_g, H[node] - left_h, p.reg_alpha, p.reg_lambda)
+    gain -= _score(G, H, p.reg_alpha, p.reg_lambda)[node]
+    top, key = np.full(len(G), -np.inf), np.zeros(len(G), dtype=np.int64)
+    some, first = np.unique(node, return_index=True)
+    if len(some):
+        top[some] = np.maximum.reduceat(gain, first)
+    best = np.flatnonzero(gain >= (top - 1e-9 * np.abs(top))[node])
+    some, first = np.unique(node[best], return_index=True)
+    key[some] = where[best[first]] % layout.width
     ok = np.isfinite(top) & (top > p.gamma)
     rows = np.arange(len(G))
-    return (np.where(ok, top, np.nan), np.where(ok, key, -1), gl[rows, key], hl[rows, key],
-            gr[rows, key], hr[rows, key])
+    gl, hl = gl[rows, key], hl[rows, key]
+    return np.where(ok, top, np.nan), np.where(ok, key, -1), gl, hl, G - gl, H - hl
 
 
 def leaf_value(G, H, p: BoostParams):
@@ -348,20 +359,71 @@ def _apply_trees(batches, layout, pending, n_models):
         yield out
 
 
-def _holdout_sums(batches, n_models, models):
+def error_sums(y: np.ndarray, p: np.ndarray) -> tuple:
+    """Rows, and sums of labels and errors from which ``RoundErrors`` derives its metrics."""
+    e = p - y
+    return (len(y), float(y.sum()), float((y * y).sum()), float((e * e).sum()), float(np.abs(e).sum()), float(e.sum()))
+
+
+class RoundErrors:
+    """Errors of a model after some round, on its held-out rows and on those it was fitted to."""
+
+    COLUMNS = ["round", "held_out", "n", "sy", "syy", "see", "sae", "se"]
+    SCHEMA = "round int, held_out boolean, n long, sy double, syy double, see double, sae double, se double"
+
+    def __init__(self):
+        self.sums = {True: np.zeros(6), False: np.zeros(6)}
+
+    def add(self, row) -> None:
+        self.sums[row["held_out"]] += [row[c] for c in self.COLUMNS[2:]]
+
+    def _mean(self, k: int, held_out: bool = True) -> float:
+        sums = self.sums[held_out]
+        return float(sums[k] / sums[0]) if sums[0] else float("nan")
+
+    @property
+    def n(self) -> int:
+        return int(self.sums[True][0])
+
+    @property
+    def n_fit(self) -> int:
+        return int(self.sums[False][0])
+
+    @property
+    def r2(self) -> float:
+        spread = self._mean(2) - self._mean(1) ** 2
+        error = self._mean(3)
+        return (1.0 if error == 0 else 0.0) if spread <= 0 else 1.0 - error / spread
+
+    @property
+    def rmse(self) -> float:
+        return self._mean(3) ** 0.5
+
+    @property
+    def fit_rmse(self) -> float:
+        return self._mean(3, held_out=False) ** 0.5
+
+    @property
+    def mean_absolute_error(self) -> float:
+        return self._mean(4)
+
+    @property
+    def bias(self) -> float:
+        return self._mean(5)
+
+
+def _error_sums(batches, n_models, models):
     for pdf in batches:
         if len(pdf) == 0:
             continue
         preds, y, fold = _decode_preds(pdf, n_models)
         rows = []
         for m, spec in enumerate(models):
-            sel = fold == spec[0]
-            if not sel.any():
-                continue
-            e = y[sel] - preds[sel, m]
-            rows.append((m, int(sel.sum()), float(y[sel].sum()), float((y[sel] ** 2).sum()), float((e * e).sum())))
-        if rows:
-            yield pd.DataFrame(rows, columns=["m", "n", "sy", "syy", "see"])
+            for held_out in (True, False):
+                side = (fold == spec[0]) == held_out
+                if side.any():
+                    rows.append((m, held_out, *error_sums(y[side], preds[side, m])))
+        yield pd.DataFrame(rows, columns=["m", *RoundErrors.COLUMNS[1:]])
 
 
 def _decode_preds(pdf, n_models):
@@ -448,7 +510,7 @@ def bin_rows(df: DataFrame, layout: FeatureLayout, numeric: dict, level_index: d
 class FitResult:
     trees: list            # per model: list of node-record lists
     rows: DataFrame        # binned rows with final running predictions
-    scores: dict           # (model, n_trees) -> (n, r2) on the model's held-out fold
+    scores: dict           # (model, n_trees) -> RoundErrors
 
 
 class BoostedTreesTrainer:
@@ -480,18 +542,13 @@ class BoostedTreesTrainer:
         res = hist.groupBy("m", "blk").applyInPandas(lambda pdf: _find_splits(pdf, layout, models), SPLIT_SCHEMA)
         return [r.asDict() for r in res.collect()]
 
-    def _holdout_scores(self, cur) -> dict:
+    def _errors(self, cur) -> dict:
         models, n = self.models, len(self.models)
-        sums = cur.select("_y", "_fold", "_pred").mapInPandas(
-            lambda it: _holdout_sums(it, n, models), "m int, n long, sy double, syy double, see double")
-        out = {}
-        for r in sums.groupBy("m").agg(F.sum("n").alias("n"), F.sum("sy").alias("sy"), F.sum("syy").alias("syy"),
-                                       F.sum("see").alias("see")).collect():
-            nn = r["n"]
-            var_y = r["syy"] / nn - (r["sy"] / nn) ** 2
-            mse = r["see"] / nn
-            r2 = (1.0 if mse == 0 else 0.0) if var_y <= 0 else 1.0 - mse / var_y
-            out[int(r["m"])] = (int(nn), r2)
+        schema = "m int," + RoundErrors.SCHEMA.split(",", 1)[1]
+        sums = cur.select("_y", "_fold", "_pred").mapInPandas(lambda it: _error_sums(it, n, models), schema)
+        out: dict = {}
+        for r in sums.groupBy("m", "held_out").agg(*[F.sum(c).alias(c) for c in RoundErrors.COLUMNS[2:]]).collect():
+            out.setdefault(int(r["m"]), RoundErrors()).add(r)
         return out
 
     def fit(self, rows: DataFrame, eval_at: list[int] | None = None) -> FitResult:
@@ -572,13 +629,16 @@ class BoostedTreesTrainer:
                 pending_trees = []
                 self.timings["apply"] += time.time() - t0
             if eval_at and (t + 1) in eval_at:
-                for m, v in self._holdout_scores(cur).items():
+                for m, v in self._errors(cur).items():
                     scores[(m, t + 1)] = v
         return FitResult(records, cur, scores)
 
-    def tree_model(self, result: FitResult, m: int, model_id: int = 0) -> TreeModel:
+    def tree_model(self, result: FitResult, m: int, model_id: int = 0, prepared: bool = True) -> TreeModel:
         """The m-th model as a node table over the original columns: numeric
-        splits send x < threshold to yes; level splits test text equality."""
+        splits send x < threshold to yes; level splits test text equality.
+
+        Without ``prepared`` the table scores raw columns, as stored models do: a missing
+        number, which counted as 0 in training, has a child of its own."""
         layout, p = self.layout, self.models[m][1]
         rows = []
         for t, recs in enumerate(result.trees[m]):
@@ -592,13 +652,14 @@ class BoostedTreesTrainer:
                     else:
                         c = col - layout.n_num
                         feature, level, threshold = layout.categorical[c], layout.levels[c][thr], 0.5
-                    rows.append((t, node, feature, level, threshold, 2 * node + 1, 2 * node + 2, 2 * node + 1,
+                    missing = 2 * node + 1 if 0 < threshold else 2 * node + 2
+                    rows.append((t, node, feature, level, threshold, 2 * node + 1, 2 * node + 2, missing,
                                  gain, cover, None))
                 else:
                     _, v, cover = rec
                     rows.append((t, node, None, None, None, None, None, None, None, cover, v))
         nodes = pd.DataFrame(rows, columns=NODE_COLUMNS)
-        return TreeModel(model_id=model_id, nodes=nodes, settings=p.settings(), prepared=True)
+        return TreeModel(model_id=model_id, nodes=nodes, settings=p.settings(), prepared=prepared)
 
 
 def prediction_of(model_index: int, n_models: int):

@@ -22,15 +22,16 @@ class TooManyLevels(ValueError):
     pass
 
 
-def fit_vocabulary(df: DataFrame, columns: list[str] | None = None,
-                   cap: int = DEFAULT_LEVEL_CAP) -> dict[str, list[tuple[str, int]]]:
-    """Levels per categorical column in code-point order, with row counts.
+def fit_vocabulary(df: DataFrame, columns: list[str] | None = None, cap: int = DEFAULT_LEVEL_CAP,
+                   missing: str | None = S.UNKNOWN_LEVEL) -> dict[str, list[tuple[str, int]]]:
+    """Levels per categorical column in code-point order, with row counts.  A missing value
+    is the level ``missing``, or none at all.
 
     Counts per (column, level) combine map-side; the per-column level count is
     checked against ``cap`` before any level is collected."""
     columns = columns or S.CATEGORICAL
-    counts = melt(df.select(*columns), [], {c: level_text(c) for c in columns}, value="level") \
-        .groupBy("column_name", "level").agg(F.count("*").alias("n")).cache()
+    counts = melt(df.select(*columns), [], {c: level_text(c, missing) for c in columns}, value="level") \
+        .where("level is not null").groupBy("column_name", "level").agg(F.count("*").alias("n")).cache()
     sizes = {r[0]: r[1] for r in counts.groupBy("column_name").count().collect()}
     over = {c: n for c, n in sizes.items() if n > cap}
     if over:
@@ -45,12 +46,12 @@ def fit_vocabulary(df: DataFrame, columns: list[str] | None = None,
     return vocab
 
 
-def level_index(c: str, levels: list[str]) -> Column:
+def level_index(c: str, levels: list[str], missing: str | None = S.UNKNOWN_LEVEL) -> Column:
     """Index of the row's level in ``levels`` (0-based), NULL when unseen."""
     if not levels:
         return F.lit(None).cast("int")
     m = F.create_map(*[x for i, lv in enumerate(levels) for x in (F.lit(lv), F.lit(i))])
-    return m[level_text(c)]
+    return m[level_text(c, missing)]
 
 
 def slot_rows(vocab: dict[str, list[tuple[str, int]]], n_rows: int | None = None) -> list[tuple]:

@@ -63,3 +63,22 @@ SELECT column_name, level, count(*) AS n_listings, min(listed_at) AS first_liste
 FROM l WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.column_name = l.column_name AND s.level = l.level)
 GROUP BY column_name, level
 """
+
+
+def _drift(c: str, numeric: bool) -> str:
+    x = f"CAST({c} AS DOUBLE)" if numeric else f"coalesce(CAST({c} AS VARCHAR), 'unknown')"
+    kept = f"{x} IS NOT NULL AND NOT isnan({x}) AND NOT isinf({x})" if numeric else "true"
+    missing = f"avg(CAST({c} IS NULL OR isnan(CAST({c} AS DOUBLE)) AS INTEGER))" if numeric else f"avg(CAST({c} IS NULL AS INTEGER))"
+    shares = (f"SELECT x, sum(s) / (SELECT count(*) FROM house_sales WHERE {kept}) "
+              f"- sum(l) / (SELECT count(*) FROM house_listings WHERE {kept}) AS gap FROM ("
+              f"SELECT {x} AS x, 1 AS s, 0 AS l FROM house_sales WHERE {kept} UNION ALL "
+              f"SELECT {x}, 0, 1 FROM house_listings WHERE {kept}) GROUP BY x")
+    distance = (f"SELECT max(abs(total)) FROM (SELECT sum(gap) OVER (ORDER BY x) AS total FROM ({shares}))" if numeric
+                else f"SELECT sum(abs(gap)) / 2 FROM ({shares})")
+    return (f"SELECT '{c}' AS column_name, '{'numeric' if numeric else 'categorical'}' AS role, "
+            f"(SELECT {missing} FROM house_sales) AS missing_sales, "
+            f"(SELECT {missing} FROM house_listings) AS missing_listings, ({distance}) AS distance")
+
+
+#: Distance between the distributions of each feature in the sales and in the listings.
+LISTING_DRIFT_REPORT = " UNION ALL ".join([*(_drift(c, False) for c in CATEGORICAL), *(_drift(c, True) for c in NUMERIC)])

@@ -13,20 +13,22 @@ import itertools
 import json
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise import schema as S
-from pricewise.functions.columns import finite_or_zero, fold_of, is_test_row
+from pricewise.functions.columns import finite_or_zero, fold_of, is_finite, is_test_row, zero_filled
 from pricewise.functions.metrics import error_aggregates, finish_metrics
-from pricewise.operators.boosting import (BoostedTreesTrainer, BoostParams, bin_rows, fit_layout,
+from pricewise.operators.boosting import (BoostedTreesTrainer, BoostParams, RoundErrors, bin_rows, fit_layout,
                                           prediction_of)
 from pricewise.operators.encoding import fit_min_max, fit_vocabulary, level_index
 from pricewise.operators.evaluation import regression_metrics as metrics_of
+from pricewise.operators.model_search import SearchFit, SearchRows, fit_rounds
 from pricewise.operators.trees import prediction_column
 from pricewise.plans.explain import importance_types
-from pricewise.session import new_output_dir, read_table
-from pricewise.sources.models import nodes_frame, save_model, stored_model
+from pricewise.plans.ingest import latest_per_id
+from pricewise.session import new_output_dir, read_table, side_by_side
+from pricewise.sources.models import load_model, model_from_nodes, nodes_frame, save_model, stored_model
 
 ROW = ["id", "recorded_at"]
 
@@ -36,21 +38,26 @@ def labelled_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("sale_price").isNotNull() & ~F.isnan("sale_price"))
 
 
-def numeric_inputs() -> dict:
-    return {c: finite_or_zero(c) for c in S.NUMERIC}
+def numeric_inputs(raw: bool = False) -> dict:
+    """Numeric features as training sees them: missing and infinite values as 0.  Models that
+    score ``raw`` columns tell an infinite value from 0, so it keeps its side there."""
+    return {c: (zero_filled if raw else finite_or_zero)(c) for c in S.NUMERIC}
 
 
-def house_layout(train: DataFrame, numeric: dict | None = None):
-    vocab = fit_vocabulary(train)
+def house_layout(train: DataFrame, numeric: dict | None = None, raw: bool = False):
+    """Bins and levels of the training rows.  Missing text is a level, but not for models that
+    score ``raw`` columns, where no level matches it."""
+    vocab = fit_vocabulary(train, missing=None if raw else S.UNKNOWN_LEVEL)
     levels = {c: [lv for lv, _ in vocab[c]] for c in S.CATEGORICAL}
-    layout = fit_layout(train, numeric or numeric_inputs(), levels)
+    layout = fit_layout(train, numeric or numeric_inputs(raw), levels)
     return layout, levels
 
 
 def house_rows(df: DataFrame, layout, levels: dict, fold, base_scores: list[float], numeric: dict | None = None,
-               keep=ROW) -> DataFrame:
-    return bin_rows(df, layout, numeric or numeric_inputs(),
-                    {c: level_index(c, levels[c]) for c in S.CATEGORICAL},
+               keep=ROW, raw: bool = False) -> DataFrame:
+    missing = None if raw else S.UNKNOWN_LEVEL
+    return bin_rows(df, layout, numeric or numeric_inputs(raw),
+                    {c: level_index(c, levels[c], missing) for c in S.CATEGORICAL},
                     F.col("sale_price"), fold, list(keep), base_scores)
 
 
@@ -59,14 +66,15 @@ def _save_preparation(spark, path: str, levels: dict, stats: dict) -> None:
     spark.createDataFrame([(doc,)], "doc string").coalesce(1).write.text(f"{path}/preparation")
 
 
-def _fit_split_model(spark, sf_dir, params: BoostParams, numeric: dict | None = None):
+def _fit_split_model(spark, sf_dir, params: BoostParams, numeric: dict | None = None, raw: bool = False,
+                     sales: DataFrame | None = None):
     """Fit on the training side of the hash split; held-out fold 0 = test rows."""
-    sales = labelled_sales(spark, sf_dir)
+    sales = sales or labelled_sales(spark, sf_dir)
     test = is_test_row(F.col("id"))
     train = sales.where(~test)
-    layout, levels = house_layout(train, numeric)
+    layout, levels = house_layout(train, numeric, raw)
     rows = house_rows(sales, layout, levels, F.when(test, 0).otherwise(1), [params.base_score], numeric,
-                      keep=ROW + ["sale_price"])
+                      keep=ROW + ["sale_price"], raw=raw)
     trainer = BoostedTreesTrainer(spark, layout, [(0, params)])
     result = trainer.fit(rows)
     return sales, train, layout, levels, trainer, result
@@ -209,13 +217,13 @@ def train_evaluate_export(spark: SparkSession, sf_dir: str, out_dir: str | None
     training split, score the test split and report six error metrics.
 
     Writes test predictions, importances of all five types, the model as a
-    node table, the saved model (reloaded and checked to score identically),
+    node table that scores raw columns (see ``publish_trained_trees``), the saved model (reloaded and checked to score identically),
     and train / test rows as zero-based sparse text."""
     from pricewise.plans.preparation import DesignMatrix, svmlight_line
 
     params = BoostParams(learning_rate=0.3, max_depth=5, n_trees=20, reg_alpha=0.0, reg_lambda=1.0)
-    sales, train, layout, levels, trainer, result = _fit_split_model(spark, sf_dir, params)
-    model = trainer.tree_model(result, 0)
+    sales, train, layout, levels, trainer, result = _fit_split_model(spark, sf_dir, params, raw=True)
+    model = trainer.tree_model(result, 0, prepared=False)
     base = new_output_dir(spark, "train_evaluate_export", out_dir)
     preds = result.rows.where(F.col("_fold") == 0).select(
         "id", F.col("_y").alias("label"), prediction_of(0, 1).alias("prediction"))
@@ -224,7 +232,6 @@ def train_evaluate_export(spark: SparkSession, sf_dir: str, out_dir: str | None
     _write_importances(spark, model, base)
     nodes_frame(spark, model).write.parquet(f"{base}/tree_nodes")
     save_model(spark, model, f"{base}/model")
-    from pricewise.sources.models import load_model
     reloaded = load_model(spark, f"{base}/model")
     test_rows = sales.where(is_test_row(F.col("id")))
     check = test_rows.select(prediction_column(spark, model).alias("a"),
@@ -242,6 +249,51 @@ def train_evaluate_export(spark: SparkSession, sf_dir: str, out_dir: str | None
                     "median_absolute_error", "r2")
 
 
+def publish_trained_trees(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train the price model and write its trees in the form of the stored models, one row a
+    node, so that any tool can price houses from the table alone.
+
+    Trees ask for raw columns: a missing number goes to the ``missing`` child, and missing
+    text equals no level.  The test rows are priced from the written table, and their errors
+    are written next to it."""
+    params = BoostParams(learning_rate=0.3, max_depth=5, n_trees=20)
+    sales = read_table(spark, sf_dir, "house_sales").where(is_finite("sale_price"))
+    *_, trainer, result = _fit_split_model(spark, sf_dir, params, raw=True, sales=sales)
+    result.rows.unpersist()
+    base = new_output_dir(spark, "published_trees", out_dir)
+    nodes_frame(spark, trainer.tree_model(result, 0, prepared=False)).drop("model_id").write.parquet(f"{base}/nodes")
+    nodes = spark.read.parquet(f"{base}/nodes")
+    model = model_from_nodes(nodes, {"base_score": params.base_score})
+    tested = sales.where(is_test_row(F.col("id"))).select(
+        F.col("sale_price").alias("y"), prediction_column(spark, model).alias("p"))
+    metrics_of(tested, median=False).write.parquet(f"{base}/test_errors")
+    return nodes
+
+
+def train_and_price_listings(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train the price model on the current sales, save it, and price all listings and the
+    test sales with the model as it is read again.
+
+    The saved model says that its inputs are prepared: missing text is the level ``unknown``,
+    and missing or infinite numbers are 0.  Levels that training did not see match nothing."""
+    base = new_output_dir(spark, "listing_prices", out_dir)
+    latest_per_id(read_table(spark, sf_dir, "house_sales")).where(is_finite("sale_price")).write.parquet(f"{base}/sales")
+    sales = spark.read.parquet(f"{base}/sales")
+    params = BoostParams(learning_rate=0.1, max_depth=3, n_trees=100, reg_alpha=1.0, reg_lambda=1.0)
+    *_, trainer, result = _fit_split_model(spark, sf_dir, params, sales=sales)
+    result.rows.unpersist()
+    save_model(spark, trainer.tree_model(result, 0), f"{base}/model")
+    price = prediction_column(spark, load_model(spark, f"{base}/model")).alias("prediction")
+
+    def priced(houses: DataFrame, source: str, seen_at: str, label: Column) -> DataFrame:
+        return houses.select(F.lit(source).alias("source"), "id", F.col(seen_at).alias("seen_at"), label.alias("label"), price)
+
+    listings = priced(read_table(spark, sf_dir, "house_listings"), "listing", "listed_at", F.lit(None).cast("double"))
+    listings.write.parquet(f"{base}/prices")
+    tested = priced(sales.where(is_test_row(F.col("id"))), "test", "recorded_at", F.col("sale_price"))
+    return spark.read.parquet(f"{base}/prices").unionByName(tested)
+
+
 def refit_saved_settings(spark: SparkSession, sf_dir: str, model_id: int | None = None,
                          out_dir: str | None = None) -> DataFrame:
     """Refit a stored model's settings on all labelled sales and score them."""
@@ -313,31 +365,35 @@ def param_grid(grid: dict | None = None) -> list[dict]:
     return [dict(zip(keys, vals)) for vals in itertools.product(*[grid[k] for k in keys])]
 
 
+def fold_tables(train: DataFrame, folds: int = 3) -> list[SearchRows]:
+    """For each fold, the binned training rows with the preparation fitted outside it."""
+    fold = fold_of(F.col("id"), k=folds)
+
+    def table(k: int) -> SearchRows:
+        layout, levels = house_layout(train.where(fold != k))
+        return SearchRows(house_rows(train, layout, levels, fold, [0.5], keep=[]), layout)
+
+    return side_by_side(table, range(folds))
+
+
 def _cv_scores(spark: SparkSession, sf_dir: str, folds: int = 3, grid: dict | None = None):
     """Fold scores of every candidate, with the feature preparation fitted on the
     training rows of each fold.  Candidates that differ only in their number of
     trees share one fit: trees are added one at a time, so the model with fewer
     trees is a prefix, scored on its way."""
     cands = param_grid(grid)
-    sales = labelled_sales(spark, sf_dir)
-    train = sales.where(~is_test_row(F.col("id")))
-    fold = fold_of(F.col("id"), k=folds)
-    settings = list(dict.fromkeys((c["learning_rate"], c["max_depth"], c["reg_alpha"], c["reg_lambda"]) for c in cands))
-    max_trees = max(c["n_estimators"] for c in cands)
+    tables = fold_tables(labelled_sales(spark, sf_dir).where(~is_test_row(F.col("id"))), folds)
+    rounds = sorted({c["n_estimators"] for c in cands})
+    params = [BoostParams(learning_rate=c["learning_rate"], max_depth=c["max_depth"], n_trees=rounds[-1],
+                          reg_alpha=c["reg_alpha"], reg_lambda=c["reg_lambda"]) for c in cands]
+    fits = [SearchFit(k, k, p) for p in dict.fromkeys(params) for k in range(folds)]
+    errors = dict(zip(fits, fit_rounds(spark, tables, fits, rounds)))
     out = []
-    for k in range(folds):
-        layout, levels = house_layout(train.where(fold != k))
-        models = [(k, BoostParams(learning_rate=s[0], max_depth=s[1], n_trees=max_trees, reg_alpha=s[2],
-                                  reg_lambda=s[3])) for s in settings]
-        rows = house_rows(train, layout, levels, fold, [0.5] * len(models))
-        result = BoostedTreesTrainer(spark, layout, models).fit(
-            rows, eval_at=sorted({c["n_estimators"] for c in cands}))
-        result.rows.unpersist()
-        for i, c in enumerate(cands):
-            s = (c["learning_rate"], c["max_depth"], c["reg_alpha"], c["reg_lambda"])
-            n, r2 = result.scores[(settings.index(s), c["n_estimators"])]
+    for i, (c, p) in enumerate(zip(cands, params)):
+        for k in range(folds):
+            found = errors[SearchFit(k, k, p)].get(c["n_estimators"], RoundErrors())
             out.append((i, k, float(c["learning_rate"]), int(c["max_depth"]), int(c["n_estimators"]),
-                        float(c["reg_alpha"]), float(c["reg_lambda"]), n, float(r2)))
+                        float(c["reg_alpha"]), float(c["reg_lambda"]), found.n, found.r2))
     return out
 
 
@@ -347,8 +403,7 @@ FOLD_SCORE_SCHEMA = ("candidate int, fold int, learning_rate double, max_depth i
 
 def grid_search_cv(spark: SparkSession, sf_dir: str, out_dir: str | None = None, grid: dict | None = None) -> DataFrame:
     """R2 of each candidate (216 without a grid of one's own) on each of three
-    validation folds of the training rows; the models of a fold train together in
-    one pass per level.  Written as the fold-score table."""
+    validation folds of the training rows.  Written as the fold-score table."""
     scores = spark.createDataFrame(_cv_scores(spark, sf_dir, grid=grid), FOLD_SCORE_SCHEMA)
     path = new_output_dir(spark, "fold_scores", out_dir)
     scores.write.parquet(path)
@@ -386,10 +441,11 @@ def _refit_best(spark, sf_dir, best, out_dir, tag):
     return spark.read.parquet(f"{base}/predictions"), base
 
 
-def best_candidate_refit(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def best_candidate_refit(spark: SparkSession, sf_dir: str, out_dir: str | None = None,
+                         grid: dict | None = None) -> DataFrame:
     """The candidate with the best mean cross-validated R2 (ties to the smaller
     number), refitted on all training rows and scored on the test rows."""
-    fold_scores = grid_search_cv(spark, sf_dir, out_dir)
+    fold_scores = grid_search_cv(spark, sf_dir, out_dir, grid)
     best = _best(fold_scores)
     preds, _ = _refit_best(spark, sf_dir, best, out_dir, "best_candidate")
     m = metrics_of(preds.where("is_test"), median=False).first()
@@ -400,10 +456,11 @@ def best_candidate_refit(spark: SparkSession, sf_dir: str, out_dir: str | None =
         "reg_lambda double, cv_r2 double, test_r2 double, test_rmse double")
 
 
-def tune_boosted_model(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def tune_boosted_model(spark: SparkSession, sf_dir: str, out_dir: str | None = None,
+                       grid: dict | None = None) -> DataFrame:
     """Grid search by 3-fold CV, refit of the best on all training rows, and
     train / test correlation and R2 of the refitted model."""
-    fold_scores = grid_search_cv(spark, sf_dir, out_dir)
+    fold_scores = grid_search_cv(spark, sf_dir, out_dir, grid)
     best = _best(fold_scores)
     preds, _ = _refit_best(spark, sf_dir, best, out_dir, "tuned_model")
     split = F.when(F.col("is_test"), F.lit("test")).otherwise(F.lit("train"))

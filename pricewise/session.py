@@ -6,6 +6,8 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,6 +92,13 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(sf_dir, name))
 
 
+def side_by_side(fn: Callable, items: Iterable, most: int = 4) -> list:
+    """Results of ``fn`` for all items, in order.  The small Spark jobs behind them, which
+    leave most of the cluster idle, run at the same time."""
+    with ThreadPoolExecutor(most) as pool:
+        return list(pool.map(fn, items))
+
+
 _SHIPPED: set = set()
 
 

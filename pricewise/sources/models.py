@@ -42,6 +42,11 @@ def model_from_tables(registry: DataFrame, tree_nodes: DataFrame, model_id: int
     return TreeModel(model_id=int(model_id), nodes=nodes, settings=settings)
 
 
+def model_from_nodes(nodes: DataFrame, settings: dict, model_id: int = 0) -> TreeModel:
+    """The model whose trees a node table holds."""
+    return TreeModel(model_id=model_id, nodes=_collect_nodes(nodes), settings=settings)
+
+
 def stored_model(spark: SparkSession, sf_dir: str, model_id: int | None = None) -> TreeModel:
     return model_from_tables(read_table(spark, sf_dir, "model_registry"),
                              read_table(spark, sf_dir, "tree_nodes"), model_id)
