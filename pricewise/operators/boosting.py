@@ -433,6 +433,7 @@ def _decode_preds(pdf, n_models):
 
 def _bin_batches(batches, layout, n_models, base_scores, keep):
     edges = layout.edges
+    levels = [pd.Index(known, dtype=object) for known in layout.levels]
     for pdf in batches:
         n = len(pdf)
         bins = np.empty((n, layout.n_cols), dtype=np.int32)
@@ -440,8 +441,8 @@ def _bin_batches(batches, layout, n_models, base_scores, keep):
             x = pdf[f"_n{i}"].to_numpy(dtype=np.float64, na_value=0.0)
             b = np.searchsorted(edges[i], x, side="right") - 1
             bins[:, i] = np.clip(b, 0, max(len(edges[i]) - 1, 0))
-        for j in range(len(layout.categorical)):
-            bins[:, layout.n_num + j] = pdf[f"_c{j}"].fillna(-1).to_numpy(dtype=np.int64)
+        for j, index in enumerate(levels):
+            bins[:, layout.n_num + j] = index.get_indexer(pdf[f"_c{j}"])   # -1 for levels that the layout lacks
         out = pdf[keep].copy() if keep else pd.DataFrame(index=pdf.index)
         out["_bins"] = [r.tobytes() for r in bins]
         out["_y"] = pdf["_y"].to_numpy(dtype=np.float64)
@@ -489,16 +490,19 @@ def fit_layout(df: DataFrame, numeric: dict, levels: dict[str, list[str]] | None
     return FeatureLayout(names, edges, cats, [list(levels[c]) for c in cats])
 
 
-def bin_rows(df: DataFrame, layout: FeatureLayout, numeric: dict, level_index: dict, label,
+def bin_rows(df: DataFrame, layout: FeatureLayout, numeric: dict, levels: dict, label,
              fold, keep: list[str], base_scores: list[float]) -> DataFrame:
     """Binned training rows: ``keep`` columns plus _bins, _y, _fold and one
-    running prediction per model (all starting at their base score)."""
+    running prediction per model (all starting at their base score).
+
+    ``numeric`` and ``levels`` have the expression of each feature's value or level.  The rows
+    are dealt evenly over the cores first, however few files they come from."""
     ship_package(df.sparkSession)
     sel = [F.col(k) for k in keep]
     sel += [numeric[n].cast("double").alias(f"_n{i}") for i, n in enumerate(layout.numeric)]
-    sel += [level_index[c].cast("int").alias(f"_c{j}") for j, c in enumerate(layout.categorical)]
+    sel += [levels[c].cast("string").alias(f"_c{j}") for j, c in enumerate(layout.categorical)]
     sel += [label.cast("double").alias("_y"), fold.cast("long").alias("_fold")]
-    src = df.select(*sel)
+    src = df.select(*sel).repartition(df.sparkSession.sparkContext.defaultParallelism)
     out_fields = [src.schema[k] for k in keep] + [
         T.StructField("_bins", T.BinaryType()), T.StructField("_y", T.DoubleType()),
         T.StructField("_fold", T.LongType()), T.StructField("_pred", T.BinaryType())]
@@ -555,10 +559,7 @@ class BoostedTreesTrainer:
         layout, models = self.layout, self.models
         n_models = len(models)
         max_trees = max(spec[1].n_trees for spec in models)
-        parts = self.spark.sparkContext.defaultParallelism
-        # spread the rows over every core; round-robin is stable because the
-        # binned rows are materialised (cached, then checkpointed) right away
-        cur = rows.repartition(parts).cache()
+        cur = rows.cache()
         cur.count()
         records = [[] for _ in models]
         scores = {}

@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise import schema as S
-from pricewise.functions.columns import finite_or_zero, fold_of, is_finite, is_test_row, zero_filled
+from pricewise.functions.columns import finite_or_zero, fold_of, is_finite, is_test_row, level_text, zero_filled
 from pricewise.functions.metrics import error_aggregates, finish_metrics
 from pricewise.operators.boosting import (BoostedTreesTrainer, BoostParams, RoundErrors, bin_rows, fit_layout,
                                           prediction_of)
-from pricewise.operators.encoding import fit_min_max, fit_vocabulary, level_index
+from pricewise.operators.encoding import fit_min_max, fit_vocabulary
 from pricewise.operators.evaluation import regression_metrics as metrics_of
 from pricewise.operators.model_search import SearchFit, SearchRows, fit_rounds
 from pricewise.operators.trees import prediction_column
@@ -53,11 +53,11 @@ def house_layout(train: DataFrame, numeric: dict | None = None, raw: bool = Fals
     return layout, levels
 
 
-def house_rows(df: DataFrame, layout, levels: dict, fold, base_scores: list[float], numeric: dict | None = None,
+def house_rows(df: DataFrame, layout, fold, base_scores: list[float], numeric: dict | None = None,
                keep=ROW, raw: bool = False) -> DataFrame:
     missing = None if raw else S.UNKNOWN_LEVEL
     return bin_rows(df, layout, numeric or numeric_inputs(raw),
-                    {c: level_index(c, levels[c], missing) for c in S.CATEGORICAL},
+                    {c: level_text(c, missing) for c in S.CATEGORICAL},
                     F.col("sale_price"), fold, list(keep), base_scores)
 
 
@@ -73,7 +73,7 @@ def _fit_split_model(spark, sf_dir, params: BoostParams, numeric: dict | None =
     test = is_test_row(F.col("id"))
     train = sales.where(~test)
     layout, levels = house_layout(train, numeric, raw)
-    rows = house_rows(sales, layout, levels, F.when(test, 0).otherwise(1), [params.base_score], numeric,
+    rows = house_rows(sales, layout, F.when(test, 0).otherwise(1), [params.base_score], numeric,
                       keep=ROW + ["sale_price"], raw=raw)
     trainer = BoostedTreesTrainer(spark, layout, [(0, params)])
     result = trainer.fit(rows)
@@ -304,7 +304,7 @@ def refit_saved_settings(spark: SparkSession, sf_dir: str, model_id: int | None
                          reg_lambda=float(st["reg_lambda"]), base_score=float(st["base_score"]))
     sales = labelled_sales(spark, sf_dir)
     layout, levels = house_layout(sales)
-    rows = house_rows(sales, layout, levels, F.lit(1), [params.base_score])
+    rows = house_rows(sales, layout, F.lit(1), [params.base_score])
     trainer = BoostedTreesTrainer(spark, layout, [(-1, params)])
     result = trainer.fit(rows)
     path = new_output_dir(spark, "refit_model", out_dir)
@@ -337,7 +337,7 @@ def model_with_box_cox_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     use_mm = np.array([True] * n_num + [False] * n_num + [True] * n_cat)
     use_bc = np.array([False] * n_num + [True] * n_num + [True] * n_cat)
     params = BoostParams(learning_rate=0.1, max_depth=3, n_trees=100)
-    rows = house_rows(sales, layout, levels, F.when(test, 0).otherwise(1), [0.5, 0.5], numeric)
+    rows = house_rows(sales, layout, F.when(test, 0).otherwise(1), [0.5, 0.5], numeric)
     trainer = BoostedTreesTrainer(spark, layout, [(0, params, use_mm), (0, params, use_bc)])
     result = trainer.fit(rows)
     pairs = result.rows.where(F.col("_fold") == 0).select(
@@ -371,7 +371,7 @@ def fold_tables(train: DataFrame, folds: int = 3) -> list[SearchRows]:
 
     def table(k: int) -> SearchRows:
         layout, levels = house_layout(train.where(fold != k))
-        return SearchRows(house_rows(train, layout, levels, fold, [0.5], keep=[]), layout)
+        return SearchRows(house_rows(train, layout, fold, [0.5], keep=[]), layout)
 
     return side_by_side(table, range(folds))
 

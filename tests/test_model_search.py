@@ -14,14 +14,14 @@ from pricewise.plans import statistics, statistics_sql, training, validation, va
 def _table(spark):
     rng = np.random.default_rng(3)
     x = rng.integers(0, 40, (600, 3)).astype(float)
-    level = rng.integers(-1, 4, 600)  # -1: a level that the layout lacks
+    level = rng.integers(-1, 4, 600)
     y = 10 * x[:, 0] + (x[:, 1] > 20) * 90 + (level == 2) * 200 + rng.normal(size=600)
     rows = [(*map(float, r), int(c), float(v), k % 3) for k, (r, c, v) in enumerate(zip(x, level, y))]
     df = spark.createDataFrame(rows, "a double, b double, c double, l int, y double, fold int")
     numeric = {c: F.col(c) for c in "abc"}
     layout = fit_layout(df, numeric, {"l": list("pqrs")})
-    index = F.when(F.col("l") >= 0, F.col("l"))
-    return SearchRows(bin_rows(df, layout, numeric, {"l": index}, F.col("y"), F.col("fold"), [], [0.5]), layout)
+    level = F.substring(F.lit("xpqrs"), F.col("l") + 2, F.lit(1))  # the layout lacks x
+    return SearchRows(bin_rows(df, layout, numeric, {"l": level}, F.col("y"), F.col("fold"), [], [0.5]), layout)
 
 
 def test_both_ways_find_the_same_errors(spark, monkeypatch):
