@@ -156,3 +156,7 @@ SELECT yr_sold, mo_sold, count(*) AS n, avg(abs(y - p)) AS mean_absolute_error,
        sqrt(avg((y - p) * (y - p))) AS rmse, avg(p - y) AS bias
 FROM pairs GROUP BY yr_sold, mo_sold
 """
+
+
+#: The errors of each model without their ranking, as a stream keeps them.
+MODEL_ERRORS = f"SELECT model_id, trained_at, n, r2, rmse, mean_absolute_error FROM ({STORED_MODEL_COMPARISON})"

@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise import schema as S
+from pricewise.functions.columns import is_test_row
+from pricewise.functions.metrics import error_aggregates, finish_metrics
 from pricewise.operators.trees import prediction_column
 from pricewise.plans.profiling import _is_missing
 from pricewise.session import new_output_dir, read_table, table_path
-from pricewise.sources.models import stored_model
+from pricewise.sources.models import all_model_ids, model_from_tables, stored_model
 
 
 def stream_path(path: str) -> str:
@@ -147,6 +149,39 @@ def stream_error_monitor(spark: SparkSession, sf_dir: str, out_dir: str | None =
         (F.col("_r.sb") / F.col("_r.n")).alias("bias"))
 
 
+def stream_score_sales_by_model(spark: SparkSession, sf_dir: str, out_dir: str | None = None,
+                                files_per_batch: int | None = None) -> DataFrame:
+    """Test-side errors of every stored model, kept current as sales stream in.
+
+    The state is one row of error moments for each model.  They are merged, so neither the
+    order nor the number of batches matters, and a late or repeated sale counts like any
+    other.  Each batch writes the models it changed; a model without sales has n = 0."""
+    registry = read_table(spark, sf_dir, "model_registry")
+    nodes = read_table(spark, sf_dir, "tree_nodes")
+    base, ck = _folders(out_dir, spark, "model_errors_stream")
+    sales = table_stream(spark, sf_dir, "house_sales", files_per_batch).where(
+        F.col("sale_price").isNotNull() & ~F.isnan("sale_price") & is_test_row(F.col("id")))
+    scores = [F.struct(F.lit(k).cast("bigint").alias("model_id"),
+                       prediction_column(spark, model_from_tables(registry, nodes, k)).alias("p"))
+              for k in all_model_ids(registry)]
+    pairs = sales.select(F.col("sale_price").alias("y"), F.explode(F.array(*scores)).alias("s")).select("s.model_id", "y", "s.p")
+    errors = pairs.groupBy("model_id").agg(*error_aggregates("y", "p"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{base}/errors/batch={batch_id}")
+
+    _drain(errors.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", ck))
+    found = spark.read.schema(f"{_ddl(errors)}, batch long").parquet(f"{base}/errors")
+    names = [c for c in errors.columns if c != "model_id"]
+    latest = found.groupBy("model_id").agg(F.max_by(F.struct(*names), "batch").alias("latest")).select("model_id", "latest.*")
+    return registry.select("model_id", "trained_at").join(finish_metrics(latest), "model_id", "left").select(
+        "model_id", "trained_at", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "r2", "rmse", "mean_absolute_error")
+
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+
+
 def stream_missing_profile(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-column missing counts of the sales stream, kept current."""
     base, ck = _folders(out_dir, spark, "missing_profile_stream")
