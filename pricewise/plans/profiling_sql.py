@@ -192,3 +192,14 @@ SELECT CAST(column_index AS INTEGER) AS position, column_name,
        CAST(count(*) OVER () AS INTEGER) AS n_columns
 FROM duckdb_columns() WHERE table_name = 'house_sales'
 """
+
+
+_SEGMENT = ", ".join(f"coalesce(CAST({c} AS VARCHAR), 'unknown') AS {c}" for c in ("neighborhood", "ms_sub_class", "year_built"))
+#: Number of each row's combination among those of the training rows.
+ENCODE_HOUSE_SEGMENTS = f"""
+WITH r AS (SELECT id, recorded_at, ('0x' || left(md5('42:' || id), 15))::BIGINT % 10000 < 2000 AS is_test, {_SEGMENT}
+           FROM house_sales),
+s AS (SELECT *, row_number() OVER (ORDER BY neighborhood, ms_sub_class, year_built) - 1 AS segment
+      FROM (SELECT DISTINCT neighborhood, ms_sub_class, year_built FROM r WHERE NOT is_test))
+SELECT id, recorded_at, is_test, segment FROM r JOIN s USING (neighborhood, ms_sub_class, year_built)
+"""
