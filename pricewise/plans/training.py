@@ -249,14 +249,15 @@ def train_evaluate_export(spark: SparkSession, sf_dir: str, out_dir: str | None
                     "median_absolute_error", "r2")
 
 
-def publish_trained_trees(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_trained_trees(spark: SparkSession, sf_dir: str, out_dir: str | None = None,
+                          n_trees: int = 20) -> DataFrame:
     """Train the price model and write its trees in the form of the stored models, one row a
     node, so that any tool can price houses from the table alone.
 
     Trees ask for raw columns: a missing number goes to the ``missing`` child, and missing
     text equals no level.  The test rows are priced from the written table, and their errors
     are written next to it."""
-    params = BoostParams(learning_rate=0.3, max_depth=5, n_trees=20)
+    params = BoostParams(learning_rate=0.3, max_depth=5, n_trees=n_trees)
     sales = read_table(spark, sf_dir, "house_sales").where(is_finite("sale_price"))
     *_, trainer, result = _fit_split_model(spark, sf_dir, params, raw=True, sales=sales)
     result.rows.unpersist()
@@ -270,7 +271,8 @@ def publish_trained_trees(spark: SparkSession, sf_dir: str, out_dir: str | None
     return nodes
 
 
-def train_and_price_listings(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_and_price_listings(spark: SparkSession, sf_dir: str, out_dir: str | None = None,
+                             n_trees: int = 100) -> DataFrame:
     """Train the price model on the current sales, save it, and price all listings and the
     test sales with the model as it is read again.
 
@@ -279,7 +281,7 @@ def train_and_price_listings(spark: SparkSession, sf_dir: str, out_dir: str | No
     base = new_output_dir(spark, "listing_prices", out_dir)
     latest_per_id(read_table(spark, sf_dir, "house_sales")).where(is_finite("sale_price")).write.parquet(f"{base}/sales")
     sales = spark.read.parquet(f"{base}/sales")
-    params = BoostParams(learning_rate=0.1, max_depth=3, n_trees=100, reg_alpha=1.0, reg_lambda=1.0)
+    params = BoostParams(learning_rate=0.1, max_depth=3, n_trees=n_trees, reg_alpha=1.0, reg_lambda=1.0)
     *_, trainer, result = _fit_split_model(spark, sf_dir, params, sales=sales)
     result.rows.unpersist()
     save_model(spark, trainer.tree_model(result, 0), f"{base}/model")

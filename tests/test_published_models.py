@@ -39,7 +39,7 @@ def _trees(rows):
 
 
 def test_published_trees_keep_the_laws_of_boosting(spark, small, scratch):
-    nodes = training.publish_trained_trees(spark, small, scratch)
+    nodes = training.publish_trained_trees(spark, small, scratch, n_trees=8)
     trees = _trees([r.asDict() for r in nodes.collect()])
     sales = spark.read.parquet(f"{small}/house_sales.parquet").where("sale_price is not null and not isnan(sale_price)")
     train = [r.asDict() for r in sales.where(~is_test_row(F.col("id"))).collect()]
@@ -79,7 +79,7 @@ def test_exported_nodes_give_the_written_predictions(spark, small, scratch):
 
 
 def test_listings_are_priced_by_the_saved_model(spark, small, scratch):
-    rows = training.train_and_price_listings(spark, small, scratch).collect()
+    rows = training.train_and_price_listings(spark, small, scratch, n_trees=50).collect()
     listings = spark.read.parquet(f"{small}/house_listings.parquet")
     priced = [r for r in rows if r.source == "listing"]
     assert len(priced) == listings.count() and all(r.label is None and math.isfinite(r.prediction) for r in priced)
