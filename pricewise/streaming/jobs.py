@@ -72,8 +72,8 @@ def stream_current_sales(spark: SparkSession, sf_dir: str, out_dir: str | None =
     recorded_at replaces the stored row, an older or equal one is ignored.
 
     The state store holds the current row per id (partitioned by id across
-    executors); each batch writes the ids it changed.  The table is the newest
-    change per id."""
+    executors); each batch writes the ids it changed.  A run ends with a new version
+    of the table, which holds the newest row of each id with all columns."""
     base, ck = _folders(out_dir, spark, "current_sales_stream")
     stream = table_stream(spark, sf_dir, "house_sales")
     cols = [c for c in stream.columns if c != "id"]
@@ -85,8 +85,10 @@ def stream_current_sales(spark: SparkSession, sf_dir: str, out_dir: str | None =
     _drain(current.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", ck))
     changes = spark.read.parquet(f"{base}/changes")
     names = [c for c in changes.columns if c not in ("id", "batch")]
-    table = changes.groupBy("id").agg(F.max_by(F.struct(*names), F.struct("recorded_at", "batch")).alias("_r"))
-    return table.select("id", "_r.recorded_at", "_r.sale_price")
+    newest = changes.groupBy("id").agg(F.max_by(F.struct(*names), F.struct("recorded_at", "batch")).alias("_r"))
+    path = new_output_dir(spark, "table", base)
+    newest.select("id", "_r.*").write.parquet(path)
+    return spark.read.parquet(path).select("id", "recorded_at", "sale_price")
 
 
 def stream_ingest_feed(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
