@@ -126,6 +126,22 @@ def _split(runs: int | None):
     return split
 
 
+def _forest(one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links from each set to the least set that the given links lead to: they connect the
+    same sets, with one link for each."""
+    keys, at = np.unique(np.concatenate((one, two)), return_inverse=True)
+    a, b = at[: len(one)], at[len(one) :]
+    root = np.arange(len(keys))
+    while (root[a] != root[b]).any():
+        low = np.minimum(root[a], root[b])
+        np.minimum.at(root, root[a], low)
+        np.minimum.at(root, root[b], low)
+        while (root[root] != root).any():
+            root = root[root]
+    linked = root != np.arange(len(keys))
+    return keys[linked], keys[root[linked]]
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between sets of one bucket, from rows in order of bucket and key.
 
@@ -188,10 +204,10 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             alike = (tokens_all[left] == tokens_all[left + by]).mean(axis=1) >= ALIKE
             found.append((keys_all[left + by], keys_all[left], alike))
         one, two = (np.concatenate([f[k][f[2]] for f in found]) for k in (0, 1))
-        differ = one != two
-        n = int(differ.sum())
+        one, two = _forest(one, two)
+        n = len(one)
         nothing = [pa.nulls(n, t) for t in (pa.int64(), pa.binary())]
-        yield pa.RecordBatch.from_arrays([pa.array(one[differ]), pa.array(two[differ]), *nothing, pa.array(np.zeros(n, bool))], names=names)
+        yield pa.RecordBatch.from_arrays([pa.array(one), pa.array(two), *nothing, pa.array(np.zeros(n, bool))], names=names)
         unsettled = (near < SETTLED) & large
         yield go_on(buckets[unsettled], keys[unsettled], tokens[unsettled], False)
         rest = tuple(x[-(BUCKET - 1) :] for x in (buckets_all, keys_all, tokens_all, near_all, linked_all))
