@@ -93,9 +93,10 @@ def _telling_terms(words: DataFrame, domains: list, sizes: dict) -> DataFrame:
     return words.sparkSession.read.parquet(folder)
 
 
-def fit_domains(docs: DataFrame, labelled: DataFrame, id_col: str, text_col: str) -> DomainModel:
+def fit_domains(docs: DataFrame, labelled: DataFrame, id_col: str, text_col: str, expected: list) -> DomainModel:
     """Fit on up to ``TRAINING_ROWS`` labelled documents, those with the lowest hash
-    of their id; a fifth of them only serves to choose the bound."""
+    of their id; a fifth of them only serves to choose the bound.  Without any documents,
+    the ``expected`` domains count as equally frequent."""
     sample = (
         labelled.select(F.col(id_col).alias("label id"), F.col("domain"))
         .dropna()
@@ -106,6 +107,8 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, id_col: str, text_col: str
     texts = docs.select(F.col(id_col).alias("label id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "label id")
     tried = F.pmod(F.xxhash64("label id", F.lit("tried")), F.lit(5)) == 0
     sizes = dict(sample.where(~tried).groupBy("domain").count().collect())
+    if not sizes and docs.isEmpty():
+        sizes = dict.fromkeys(expected, 1)
     if not sizes:
         raise ValueError("no document has a domain label")
     domains = sorted(sizes)
@@ -162,9 +165,10 @@ def mix_to_targets(
     the same in all rows: the token share of each domain under these rates.  Null and empty
     texts have no tokens and the posterior of the labels.  Rows with equal or null
     ids each get a rate.  A domain without any expected tokens cannot be filled; the
-    others then come as near to their targets as they can."""
+    others then come as near to their targets as they can.  An empty table gives an empty
+    result; documents of which none has a label are an error."""
     spark = docs.sparkSession
-    model = fit_domains(docs, labelled, id_col, text_col)
+    model = fit_domains(docs, labelled, id_col, text_col, list(targets))
     n = len(model.domains)
     shares = [float(targets.get(d, 0)) for d in model.domains]
     if min(shares) < 0 or not sum(shares):
