@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewise.functions.columns import finite_or_zero, is_test_row
-from pricewise.operators.boosting import fit_layout
+from pricewise.operators.boosting import FeatureLayout, bin_rows, fit_layout
 from pricewise.operators.trees import TreeModel
 from pricewise.plans import training
 from pricewise.session import read_table
@@ -113,3 +113,13 @@ def test_trained_model_scores_missing_text_as_its_level(spark):
     for prepared, want in ((True, [0.0, 1.0]), (False, [0.0, 0.0])):
         model = TreeModel(0, nodes, {"base_score": 0.0}, prepared)
         assert [r[0] for r in df.select(*model.input_columns()).collect()] == want
+
+
+def test_rows_split_already_are_binned_without_a_shuffle(spark):
+    given = [(None, None, 1.0), (float("nan"), "a", 2.0), (1.5, "b", 3.0), (9.0, "new", None)] * 4
+    houses = spark.createDataFrame(spark.sparkContext.parallelize(given, 8), "size double, kind string, price double")
+    layout = FeatureLayout(["size"], [np.array([0.0, 1.0, 2.0])], ["kind"], [["a", "b"]])
+    rows = bin_rows(houses, layout, {"size": F.col("size")}, {"kind": F.col("kind")}, F.col("price"), F.lit(1), ["price"], [0.5, 2.0])
+    assert "Exchange" not in rows._jdf.queryExecution().toString()
+    found = {r.price: (np.frombuffer(r._bins, np.int32).tolist(), np.frombuffer(r._pred).tolist()) for r in rows.collect()}
+    assert found == {1.0: ([0, -1], [0.5, 2.0]), 2.0: ([0, 0], [0.5, 2.0]), 3.0: ([1, 1], [0.5, 2.0]), None: ([2, -1], [0.5, 2.0])}
